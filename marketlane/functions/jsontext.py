@@ -24,6 +24,17 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(parsed.isNotNull(), F.lit(False))
 
 
+def evaluated_once(expr: Column) -> Column:
+    """A generator column holding `expr`, one output row per input row.
+
+    Catalyst otherwise inlines a parsed struct into every field that reads
+    it, re-parsing the JSON text once per field. Behind a generator the text
+    is parsed once per row, and unread fields are still pruned from the
+    parse schema.
+    """
+    return F.explode(F.array(expr))
+
+
 def is_json_array(text: Column | str) -> Column:
     """True when the text parses as a JSON array (possibly empty)."""
     return F.coalesce(F.json_array_length(as_col(text)).isNotNull(), F.lit(False))

@@ -20,6 +20,7 @@ from marketlane.functions import (
     parse_utc_timestamp,
     payload_text,
 )
+from marketlane.functions.jsontext import evaluated_once
 from marketlane.schemas import (
     CATALOG_FIELDS,
     CATALOG_WIRE_SCHEMA,
@@ -62,7 +63,7 @@ def type_market_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def decode_market_wire(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 22 fields as sent (dates still text, no narrowing), plus `keep`."""
-    parsed = F.from_json(payload_text("value"), MARKET_WIRE_SCHEMA).alias("_m")
+    parsed = evaluated_once(F.from_json(payload_text("value"), MARKET_WIRE_SCHEMA)).alias("_m")
     return messages.select(*keep, parsed).select(*keep, *[F.col(f"_m.{n}").alias(n) for n in MARKET_FIELDS])
 
 
@@ -83,5 +84,5 @@ def decode_catalog(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     and NULL addresses survive, JSON null gives a NULL map and a value that is
     not an object gives NULL.
     """
-    parsed = F.from_json(payload_text("value"), CATALOG_WIRE_SCHEMA).alias("_c")
+    parsed = evaluated_once(F.from_json(payload_text("value"), CATALOG_WIRE_SCHEMA)).alias("_c")
     return messages.select(*keep, parsed).select(*keep, *[F.col(f"_c.{n}").alias(n) for n in CATALOG_FIELDS])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlane.functions import is_json_object, is_valid_price, payload_text, utc_date, utc_day_number
+from marketlane.functions.jsontext import evaluated_once
 from marketlane.operators.decode import decode_markets
 from marketlane.schemas import MARKET_FIELDS, MARKET_WIRE_FIELDS
 
@@ -44,16 +45,10 @@ def _isinf(c: F.Column) -> F.Column:
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded 25 columns and the sorted list of rules it
     fails (empty when clean). Repeated rows of a message are kept."""
-    text = payload_text("value")
-    raw = F.from_json(text, "map<string,string>")
+    raw = F.from_json(payload_text("value"), "map<string,string>")
     base = messages.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "value",
-        is_json_object(text).alias("_is_object"),
-        raw.alias("_raw"),
-    )
+        "partition", "offset", "timestamp", "value", evaluated_once(raw).alias("_raw")
+    ).withColumn("_is_object", F.col("_raw").isNotNull())
     decoded = decode_markets(base, keep=["partition", "offset", "timestamp", "_is_object", "_raw"])
 
     known = F.array(*[F.lit(n) for n in MARKET_FIELDS])
