@@ -42,6 +42,17 @@ def _isinf(c: F.Column) -> F.Column:
     return F.abs(c) == F.lit(float("inf"))
 
 
+def rule_labels(rules: list[tuple[str, F.Column]]) -> F.Column:
+    """Array of the labels whose condition holds, in the given order.
+
+    Built with array concatenation rather than a lambda filter, so the
+    projection stays inside whole-stage code generation.
+    """
+    none = F.array().cast("array<string>")
+    parts = [F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(label))).otherwise(none) for label, cond in rules]
+    return F.concat(*parts)
+
+
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded 25 columns and the sorted list of rules it
     fails (empty when clean). Repeated rows of a message are kept."""
@@ -52,7 +63,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     decoded = decode_markets(base, keep=["partition", "offset", "timestamp", "_is_object", "_raw"])
 
     known = F.array(*[F.lit(n) for n in MARKET_FIELDS])
-    unknown_key = F.exists(F.map_keys("_raw"), lambda k: ~F.array_contains(known, k))
+    unknown_key = F.size(F.array_except(F.map_keys("_raw"), known)) > 0
     mismatches = []
     for name, _ in MARKET_WIRE_FIELDS:
         raw_present = F.try_element_at(F.col("_raw"), F.lit(name)).isNotNull()
@@ -70,10 +81,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         "type_mismatch": F.coalesce(type_mismatch, F.lit(False)),
         "unknown_key": F.coalesce(unknown_key, F.lit(False)),
     }
-    failed = F.filter(
-        F.array(*[F.when(cond, F.lit(rule)) for rule, cond in sorted(checks.items())]),
-        lambda r: r.isNotNull(),
-    )
+    failed = rule_labels(sorted(checks.items()))
     reasons = F.when(F.col("_is_object"), failed).otherwise(F.array(F.lit("bad_json")))
     return decoded.withColumn("reasons", reasons).drop("_is_object", "_raw")
 
@@ -113,10 +121,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def _rule_rows(df: DataFrame, rules: dict[str, F.Column], columns: list[str]) -> DataFrame:
-    failed = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in rules.items()]),
-        lambda r: r.isNotNull(),
-    )
+    failed = rule_labels(list(rules.items()))
     flagged = df.select(*columns, failed.alias("_failed")).where(F.size("_failed") > 0)
     distinct = flagged.dropDuplicates(["partition", "offset"])
     return distinct.select(*columns[:2], F.explode("_failed").alias("rule"), *columns[2:])

@@ -112,8 +112,10 @@ def export_history(snapshot_rows: DataFrame, folder: str) -> None:
     """Write snapshots partitioned by UTC snapshot date; a rerun replaces only
     the dates it writes (dynamic partition overwrite)."""
     rows = snapshot_rows.select(utc_date("last_updated").alias("snapshot_date"), *MARKET_DOCUMENT_FIELDS)
+    # Range partitioning keeps each task to a few dates (few files per date)
+    # while splitting a busy date, or a busy coin within it, across tasks.
     (
-        rows.repartition("snapshot_date")
+        rows.repartitionByRange("snapshot_date", "gecko_id", "last_updated")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
@@ -172,11 +174,18 @@ def market_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return the failing messages."""
     checked = quality.validate_messages(markets.market_messages(spark, tables_dir))
     folder = new_work_dir(spark, "collections/markets_validated")
-    clean = checked.where(F.size("reasons") == 0).drop("reasons", "timestamp")
-    clean.write.parquet(f"{folder}/clean")
-    bad = checked.where(F.size("reasons") > 0).select("partition", "offset", "gecko_id", "reasons")
-    bad.dropDuplicates(["partition", "offset"]).write.parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quarantine")
+    split_validated(checked, folder)
+    quarantine = spark.read.parquet(f"{folder}/outcome=quarantine")
+    return quarantine.select("partition", "offset", "gecko_id", "reasons").dropDuplicates(["partition", "offset"])
+
+
+def split_validated(checked: DataFrame, folder: str) -> None:
+    """Write clean rows and quarantined rows (with reasons) in one pass over
+    the topic, as the two partitions `outcome=clean` and `outcome=quarantine`
+    of one folder."""
+    outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    rows = checked.drop("timestamp").withColumn("outcome", outcome)
+    rows.write.partitionBy("outcome").parquet(folder)
 
 
 def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

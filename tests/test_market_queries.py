@@ -347,3 +347,30 @@ def test_market_preview_takes_first_distinct_messages(spark, case):
     expected = {k: msgs[k] for k in first}
     check(expected, keyed(markets.market_preview(spark, folder), ["partition", "offset"]),
           ["gecko_id", "current_price", "last_updated", "circulating_movement"])
+
+
+def test_market_validate(spark, case):
+    folder, _, _ = case
+    names = [n for n, _ in brute.MARKET_TYPES]
+    expected = {}
+    for m in brute.read_rows(os.path.join(folder, "market_messages.parquet")):
+        key = (m["partition"], m["offset"])
+        obj = brute.parse_object(m["value"])
+        if obj is None:
+            reasons = ["bad_json"]
+        else:
+            row = brute.decode_market(m["value"])
+            price, supply = row["current_price"], row["circulating_supply"]
+            checks = {
+                "unknown_key": any(k not in names for k in obj),
+                "type_mismatch": any(obj.get(n) is not None and row[n] is None for n in names),
+                "no_id": row["gecko_id"] is None,
+                "bad_last_updated": row["last_updated"] is None,
+                "bad_price": not brute.valid_price(price),
+                "bad_supply": supply is None or supply <= 0 or math.isinf(supply),
+            }
+            reasons = sorted(k for k, v in checks.items() if v)
+        if reasons:
+            expected[key] = dict(gecko_id=None if obj is None else brute.typed(obj.get("gecko_id"), "string"),
+                                 reasons=reasons)
+    check(expected, keyed(markets.market_validate(spark, folder), ["partition", "offset"]), ["gecko_id", "reasons"])
