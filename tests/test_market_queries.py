@@ -374,3 +374,34 @@ def test_market_validate(spark, case):
             expected[key] = dict(gecko_id=None if obj is None else brute.typed(obj.get("gecko_id"), "string"),
                                  reasons=reasons)
     check(expected, keyed(markets.market_validate(spark, folder), ["partition", "offset"]), ["gecko_id", "reasons"])
+
+
+@pytest.mark.parametrize("block_size", [4, 256])
+def test_return_correlation_matches_pairwise_pearson(spark, case, block_size):
+    from marketlane.operators import correlation, daily
+
+    folder, _, snaps = case
+    rets = brute.daily_returns(brute.daily_ohlc(snaps))
+    series = {}
+    for (coin, day), r in rets.items():
+        series.setdefault(coin, {})[day] = r["ret"]
+    expected = {}
+    coins = sorted(series)
+    for i, a in enumerate(coins):
+        for b in coins[i + 1:]:
+            days = sorted(set(series[a]) & set(series[b]))
+            if len(days) < 20:
+                continue
+            xs = [series[a][d] for d in days]
+            ys = [series[b][d] for d in days]
+            if max(xs) == min(xs) or max(ys) == min(ys):
+                c = None
+            else:
+                mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+                cov = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+                c = cov / math.sqrt(sum((x - mx) ** 2 for x in xs) * sum((y - my) ** 2 for y in ys))
+            expected[(a, b)] = dict(n_days=len(days), corr=c)
+    job = correlation.return_correlation(
+        daily.daily_returns(daily.daily_ohlc(markets.snapshot_rows(spark, folder))), block_size=block_size
+    )
+    check(expected, keyed(job, ["gecko_id_a", "gecko_id_b"]), ["n_days", "corr"], rel=1e-9)
