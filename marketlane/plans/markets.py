@@ -18,7 +18,8 @@ CATALOG_MESSAGES = "catalog_messages"
 
 
 def market_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MARKET_MESSAGES)
+    """The landed markets topic, spread over the cores when it has few splits."""
+    return read_table(spark, tables_dir, MARKET_MESSAGES, spread=True)
 
 
 def decoded_markets(spark: SparkSession, tables_dir: str) -> DataFrame:

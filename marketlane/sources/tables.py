@@ -6,6 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Input bytes that justify one more task when a scan has too few splits.
+BYTES_PER_TASK = 1 << 20
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a landed table: `<dir>/<name>.parquet`, else `<dir>/<name>`."""
@@ -15,6 +18,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a landed table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread_scan(df: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """Give a scan with fewer splits than cores more tasks.
+
+    A table landed as one file with one row group is read by a single task,
+    which then decodes every message alone. When the scan has fewer splits
+    than the cluster has cores, rows are dealt round-robin to about one task
+    per `bytes_per_task` of input (at most one per core). Large landings have
+    far more splits than cores and are left as they are, so no shuffle is
+    added where the data is big.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = min(cores, max(1, size // bytes_per_task))
+    return df.repartition(wanted) if wanted > splits else df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read a landed table; Catalyst prunes columns and pushes filters into the scan.
+
+    `spread` asks for `spread_scan`, for tables whose rows are costly to
+    process (message payloads to decode).
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_scan(df) if spread else df
