@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlane.functions import is_json_object, is_valid_price, payload_text, utc_date, utc_day_number
+from marketlane.functions import is_json_object, is_valid_price, payload_text, utc_date
 from marketlane.functions.jsontext import evaluated_once
 from marketlane.operators.decode import decode_markets
 from marketlane.schemas import MARKET_FIELDS, MARKET_WIRE_FIELDS
@@ -187,47 +187,65 @@ def price_change_audit(snapshots: DataFrame, lag_hours: int = 24, slack_hours: i
 
     The base of a snapshot S is the coin's latest snapshot at or before
     S - 24 h, used only if it lies no earlier than S - 25 h and has a valid
-    price. That as-of lookup is an equi-join on (coin, hour bucket): the base
-    window spans at most two hour buckets, so each snapshot probes two
-    buckets and a busy coin spreads over all its hours instead of one task.
+    price. This as-of lookup runs in two levels so that a busy coin never
+    sorts in one task and no pairs are formed: probes (S - 24 h) and
+    candidate snapshots are ordered within each (coin, hour) to find the
+    latest candidate in the probe's own hour; the latest candidate of earlier
+    hours comes from one row per (coin, hour), carried forward over the
+    coin's hours.
     """
     t = F.unix_micros("last_updated")
-    lag = lag_hours * HOUR_MICROS
-    earliest = (lag_hours + slack_hours) * HOUR_MICROS
     s = snapshots.where(is_valid_price("current_price") & F.col("price_change_24h").isNotNull()).select(
         "gecko_id",
-        "last_updated",
-        F.col("current_price").alias("price"),
+        F.col("last_updated").alias("s_updated"),
+        F.col("current_price").alias("s_price"),
         F.col("price_change_24h").alias("reported"),
-        (t - lag).alias("_hi"),
-        (t - earliest).alias("_lo"),
-    )
-    probes = s.withColumn(
-        "_bucket",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("_lo") / F.lit(HOUR_MICROS)), F.floor(F.col("_hi") / F.lit(HOUR_MICROS))
-            )
-        ),
+        (t - lag_hours * HOUR_MICROS).alias("_t"),
+        F.lit(1).alias("_probe"),
     )
     r = snapshots.select(
-        F.col("gecko_id"),
-        F.unix_micros("last_updated").alias("_rt"),
-        F.col("last_updated").alias("base_updated"),
-        F.col("current_price").alias("base_price"),
-    ).withColumn("_bucket", F.floor(F.col("_rt") / F.lit(HOUR_MICROS)))
-    joined = probes.join(r, ["gecko_id", "_bucket"]).where(
-        (F.col("_rt") <= F.col("_hi")) & (F.col("_rt") >= F.col("_lo"))
+        "gecko_id",
+        F.col("last_updated").alias("r_updated"),
+        F.col("current_price").alias("r_price"),
+        t.alias("_t"),
+        F.lit(0).alias("_probe"),
+    )
+    events = s.unionByName(r, allowMissingColumns=True).withColumn(
+        "_hour", F.floor(F.col("_t") / F.lit(HOUR_MICROS))
+    )
+    # Candidates sort before probes at the same instant ("at or before").
+    in_hour = (
+        Window.partitionBy("gecko_id", "_hour")
+        .orderBy("_t", "_probe")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    best = joined.groupBy("gecko_id", "last_updated", "price", "reported").agg(
-        F.max(F.struct("_rt", "base_updated", "base_price")).alias("_b")
+    candidate = F.when(F.col("_probe") == 0, F.struct(F.col("_t").alias("t"), "r_updated", "r_price"))
+    staged = events.withColumn("_same_hour", F.last(candidate, ignorenulls=True).over(in_hour))
+    hours = events.where(F.col("_probe") == 0).groupBy("gecko_id", "_hour").agg(
+        F.max(F.struct(F.col("_t").alias("t"), "r_updated", "r_price")).alias("_last")
     )
-    based = best.where(is_valid_price("_b.base_price"))
-    computed = F.col("price") - F.col("_b.base_price")
-    return based.select(
+    by_hour = Window.partitionBy("gecko_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    probes = staged.where(F.col("_probe") == 1)
+    # A probe's hour may hold no candidate at all; the carried value of the
+    # nearest earlier hour with candidates is then found through the hour
+    # table, one row per (coin, hour) that holds candidates or probes.
+    probe_hours = probes.select("gecko_id", "_hour").distinct()
+    all_hours = hours.select("gecko_id", "_hour", "_last").unionByName(
+        probe_hours.withColumn("_last", F.lit(None).cast(hours.schema["_last"].dataType))
+    )
+    carried = all_hours.groupBy("gecko_id", "_hour").agg(F.max("_last").alias("_last")).select(
+        "gecko_id", "_hour", F.last("_last", ignorenulls=True).over(by_hour).alias("_before")
+    )
+    joined = probes.join(carried, ["gecko_id", "_hour"], "left")
+    base = F.coalesce(F.col("_same_hour"), F.col("_before"))
+    earliest = F.col("_t") - F.lit(slack_hours * HOUR_MICROS)
+    found = joined.select("gecko_id", "s_updated", "s_price", "reported", earliest.alias("_lo"), base.alias("_b"))
+    kept = found.where(F.col("_b").isNotNull() & (F.col("_b.t") >= F.col("_lo")) & is_valid_price("_b.r_price"))
+    computed = F.col("s_price") - F.col("_b.r_price")
+    return kept.select(
         "gecko_id",
-        "last_updated",
-        F.col("_b.base_updated").alias("base_updated"),
+        F.col("s_updated").alias("last_updated"),
+        F.col("_b.r_updated").alias("base_updated"),
         "reported",
         computed.alias("computed"),
         F.abs(F.col("reported") - computed).alias("abs_diff"),
@@ -293,28 +311,24 @@ def stale_snapshots(decoded: DataFrame, min_messages: int = 3) -> DataFrame:
 def snapshot_gaps(decoded: DataFrame, max_gap_seconds: int = 6 * HOUR_SECONDS) -> DataFrame:
     """Consecutive distinct snapshot times of a coin more than `max_gap_seconds` apart.
 
-    Two levels keep a busy coin from landing in one task: consecutive times
-    are paired within each (coin, UTC day), and each day's first time is
-    paired with the coin's last time on its previous day with snapshots,
-    found over one row per coin and day.
+    Times are bucketed into spans of `max_gap_seconds`. Two times in one
+    bucket are closer than the threshold, so only the step from one non-empty
+    bucket to the next can be a gap: it runs from the earlier bucket's last
+    time to the later bucket's first. That needs one row per (coin, bucket),
+    combined map-side, and a window over each coin's buckets, never over its
+    raw snapshots.
     """
-    keys = (
-        decoded.where(F.col("gecko_id").isNotNull() & F.col("last_updated").isNotNull())
-        .select("gecko_id", "last_updated", utc_day_number("last_updated").alias("_d"))
-        .distinct()
+    span = max_gap_seconds * MICROS_PER_SECOND
+    keyed = decoded.where(F.col("gecko_id").isNotNull() & F.col("last_updated").isNotNull())
+    buckets = keyed.groupBy("gecko_id", F.floor(F.unix_micros("last_updated") / F.lit(span)).alias("_b")).agg(
+        F.min("last_updated").alias("_first"), F.max("last_updated").alias("_last")
     )
-    in_day = Window.partitionBy("gecko_id", "_d").orderBy("last_updated")
-    within = keys.select(
-        "gecko_id", F.lag("last_updated").over(in_day).alias("gap_start"), F.col("last_updated").alias("gap_end")
-    ).where(F.col("gap_start").isNotNull())
-    days = keys.groupBy("gecko_id", "_d").agg(F.min("last_updated").alias("_first"), F.max("last_updated").alias("_last"))
-    by_day = Window.partitionBy("gecko_id").orderBy("_d")
-    across = days.select(
-        "gecko_id", F.lag("_last").over(by_day).alias("gap_start"), F.col("_first").alias("gap_end")
+    w = Window.partitionBy("gecko_id").orderBy("_b")
+    pairs = buckets.select(
+        "gecko_id", F.lag("_last").over(w).alias("gap_start"), F.col("_first").alias("gap_end")
     ).where(F.col("gap_start").isNotNull())
-    pairs = within.unionByName(across)
     gap = F.unix_micros("gap_end") - F.unix_micros("gap_start")
-    return pairs.where(gap > F.lit(max_gap_seconds * MICROS_PER_SECOND)).select(
+    return pairs.where(gap > F.lit(span)).select(
         "gecko_id", "gap_start", "gap_end", seconds_between("gap_end", "gap_start").alias("gap_seconds")
     )
 
