@@ -63,10 +63,9 @@ def daily_top_market_cap(snapshots: DataFrame, top: int = 10) -> DataFrame:
 def market_dominance(snapshots: DataFrame) -> DataFrame:
     """Each coin's share of the day's total market cap."""
     caps = day_caps(snapshots)
-    totals = caps.groupBy("day").agg(F.sum("market_cap").alias("_total"))
-    return caps.join(totals, "day").select(
-        "day", "gecko_id", "market_cap", (F.col("market_cap") / F.col("_total")).alias("share")
-    )
+    # One row per coin and day: a day's window holds at most one row per coin.
+    total = F.sum("market_cap").over(Window.partitionBy("day"))
+    return caps.select("day", "gecko_id", "market_cap", (F.col("market_cap") / total).alias("share"))
 
 
 def rolling_price_7d(ohlc: DataFrame, days: int = 7) -> DataFrame:
