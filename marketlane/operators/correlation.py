@@ -100,6 +100,9 @@ def return_correlation(returns: DataFrame, *, min_days: int = 20, block_size: in
     series = series.where(F.size("_s") >= min_days).select(
         "gecko_id", F.col("_s.day_no").alias("day_nos"), F.col("_s.ret").alias("rets")
     )
+    # Counted for the block layout and then shipped: checkpoint the per-coin
+    # series so the topic is decoded once.
+    series = series.checkpoint()
     n_coins = series.count()
     n_blocks = max(1, -(-n_coins // block_size))
     block = F.pmod(F.xxhash64("gecko_id"), F.lit(n_blocks)).cast("int")

@@ -38,7 +38,9 @@ def coin_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     every coin gets a cluster.
     """
     filled = [f"_{c}" for c in CLUSTER_FEATURES]
-    data = features.select("gecko_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
+    # One row per coin, fitted by several passes: checkpoint it once to the
+    # shared checkpoint folder instead of recomputing it from the topic.
+    data = features.select("gecko_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES]).checkpoint()
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=CLUSTER_FEATURES, outputCols=filled, strategy="median"),
@@ -111,7 +113,9 @@ def price_forecast(ohlc: DataFrame, volumes: DataFrame) -> DataFrame:
         F.lead("day").over(w).isNull().alias("_is_last"),
     )
     feats = ["ret", "vol_chg", "gap7"]
-    clean = daily.na.fill(0.0, subset=feats)
+    # One row per coin and day, read by the fit and by the forecast: checkpoint
+    # it once rather than recompute it from the topic for each pass.
+    clean = daily.na.fill(0.0, subset=feats).checkpoint()
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="skip")
     train = assembler.transform(
         clean.where(F.col("label").isNotNull() & F.col("_next_is_tomorrow"))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlane.operators import correlation, daily, models
 from marketlane.plans.markets import decoded_markets, snapshot_rows
 from marketlane.operators.snapshots import latest_rows
+from marketlane.storage import shared_root
 
 
 def coin_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means clusters of coins by volatility, turnover, size and drawdown."""
+    shared_root(spark)
     snaps = snapshot_rows(spark, tables_dir)
     volatility = daily.coin_volatility(daily.daily_returns(daily.daily_ohlc(snaps)))
     turnover = daily.coin_turnover(snaps)
@@ -26,11 +28,13 @@ def volume_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day close forecast per coin from daily closes and volumes."""
+    shared_root(spark)
     snaps = snapshot_rows(spark, tables_dir)
     return models.price_forecast(daily.daily_ohlc(snaps), models.daily_volume(snaps))
 
 
 def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of daily returns for coin pairs with 20+ common days."""
+    shared_root(spark)
     snaps = snapshot_rows(spark, tables_dir)
     return correlation.return_correlation(daily.daily_returns(daily.daily_ohlc(snaps)))
