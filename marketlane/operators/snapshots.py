@@ -12,9 +12,6 @@ task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,27 +108,25 @@ def latest_market_per_coin(decoded: DataFrame) -> DataFrame:
     return latest_rows(decoded).select(*LATEST_COLUMNS)
 
 
-def _smallest_ids(n: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = pd.DataFrame({"partition": pd.Series([], dtype="int32"), "offset": pd.Series([], dtype="int64")})
-        for pdf in batches:
-            pool = pd.concat([best, pdf[["partition", "offset"]]], ignore_index=True)
-            best = pool.drop_duplicates().nsmallest(n, ["partition", "offset"])
-        yield best
-
-    return run
-
-
 def smallest_message_ids(messages: DataFrame, n: int) -> DataFrame:
     """The n smallest distinct (partition, offset) pairs of a topic.
 
-    Each task keeps only its own n smallest distinct pairs, so at most
-    n rows per task reach the final ordering, however large the log.
+    A top-k over (partition, offset) keeps a heap of k rows per task and
+    brings k rows to the driver. Copies of a message can fill some of
+    the k places, so k doubles until the k smallest rows hold n distinct ids
+    or the log is exhausted; each round reads just the two id columns.
     """
-    per_task = messages.select("partition", "offset").mapInPandas(
-        _smallest_ids(n), "partition int, offset bigint"
-    )
-    return per_task.distinct().orderBy("partition", "offset").limit(n)
+    ids = messages.select("partition", "offset")
+    k = n
+    while True:
+        top = ids.orderBy("partition", "offset").limit(k).collect()
+        distinct = sorted({(r["partition"], r["offset"]) for r in top})
+        if len(distinct) >= n or len(top) < k:
+            chosen = distinct[:n]
+            break
+        k *= 2
+    spark = messages.sparkSession
+    return spark.createDataFrame(chosen, "partition int, offset bigint")
 
 
 def market_preview(messages: DataFrame, decode, n: int = 5) -> DataFrame:
