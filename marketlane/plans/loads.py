@@ -89,6 +89,28 @@ def incremental_load(spark: SparkSession, messages: DataFrame, collection: str)
     return added
 
 
+def loaded_offsets(spark: SparkSession, collection: str) -> dict[int, int]:
+    """Largest loaded offset of each topic partition, read from the collection
+    (one row per topic partition reaches the driver)."""
+    runs = f"{collection}/runs"
+    if not path_exists(spark, runs):
+        return {}
+    per_partition = spark.read.parquet(runs).groupBy("partition").agg(F.max("offset").alias("o")).collect()
+    return {int(r["partition"]): int(r["o"]) for r in per_partition}
+
+
+def kafka_starting_offsets(topic: str, loaded: dict[int, int]) -> str:
+    """`startingOffsets` for a Kafka read that resumes after the loaded offsets.
+
+    Kafka assigns offsets in append order, so on a live topic everything
+    above a partition's largest loaded offset is new; partitions never loaded
+    start from the earliest offset (-2).
+    """
+    import json
+
+    return json.dumps({topic: {str(p): o + 1 for p, o in sorted(loaded.items())}}) if loaded else "earliest"
+
+
 def market_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rerun-safe market load into a fresh collection; returns its contents."""
     collection = new_work_dir(spark, "collections/markets_incremental")
