@@ -99,16 +99,20 @@ def loaded_offsets(spark: SparkSession, collection: str) -> dict[int, int]:
     return {int(r["partition"]): int(r["o"]) for r in per_partition}
 
 
-def kafka_starting_offsets(topic: str, loaded: dict[int, int]) -> str:
+def kafka_starting_offsets(topic: str, loaded: dict[int, int], partitions: list[int] | None = None) -> str:
     """`startingOffsets` for a Kafka read that resumes after the loaded offsets.
 
     Kafka assigns offsets in append order, so on a live topic everything
-    above a partition's largest loaded offset is new; partitions never loaded
-    start from the earliest offset (-2).
+    above a partition's largest loaded offset is new; the topic's other
+    `partitions`, never loaded, start from the earliest offset (-2).
     """
     import json
 
-    return json.dumps({topic: {str(p): o + 1 for p, o in sorted(loaded.items())}}) if loaded else "earliest"
+    if not loaded and not partitions:
+        return "earliest"
+    offsets = {p: -2 for p in partitions or []}
+    offsets.update({p: o + 1 for p, o in loaded.items()})
+    return json.dumps({topic: {str(p): o for p, o in sorted(offsets.items())}})
 
 
 def market_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
