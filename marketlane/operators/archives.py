@@ -125,7 +125,6 @@ def _csv_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "member", "text"])
 
 
-HISTORY_HEADER = "snapped_at,price,market_cap,total_volume"
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 SNAPPED_AT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
 

@@ -18,18 +18,6 @@ from marketlane.schemas import MARKET_FIELDS, MARKET_WIRE_FIELDS
 MICROS_PER_SECOND = 1_000_000
 HOUR_SECONDS = 3_600
 
-# Validation rules, in the sorted order they are reported.
-VALIDATION_RULES = [
-    "bad_json",
-    "bad_last_updated",
-    "bad_price",
-    "bad_supply",
-    "no_id",
-    "type_mismatch",
-    "unknown_key",
-]
-
-
 def seconds_between(later: str | F.Column, earlier: str | F.Column) -> F.Column:
     """Whole seconds from `earlier` to `later`, rounded down (bigint)."""
     later = F.col(later) if isinstance(later, str) else later

@@ -1,5 +1,5 @@
-"""Message-level views of the markets topic: distinct messages, coin snapshots,
-each coin's latest state and a repeatable preview.
+"""Message-level views of the markets topic: coin snapshots, each coin's
+latest state and a repeatable preview.
 
 The topic repeats itself in two ways. A slice of the log may be landed twice,
 so the same (partition, offset) occurs more than once with identical content;
@@ -29,12 +29,6 @@ def pick_by(order: list[str], columns: list[str], *, largest: bool) -> F.Column:
     return F.max(packed) if largest else F.min(packed)
 
 
-def distinct_messages(decoded: DataFrame) -> DataFrame:
-    """One row per (partition, offset): copies of a message carry identical
-    content, so any copy stands for the message."""
-    return decoded.dropDuplicates(["partition", "offset"])
-
-
 def snapshot_rows(decoded: DataFrame) -> DataFrame:
     """One row per distinct (gecko_id, last_updated), both non-NULL.
 

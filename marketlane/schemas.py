@@ -95,6 +95,3 @@ TOPIC_MESSAGE_SCHEMA = T.StructType(
         T.StructField("timestampType", T.IntegerType(), True),
     ]
 )
-
-# Columns identifying one message in the topic log.
-MESSAGE_ID: list[str] = ["partition", "offset"]
