@@ -15,7 +15,7 @@ MONGODB = "mongodb"
 def document_append(
     df: DataFrame,
     *,
-    database: str = "coingecko",
+    database: str = "crypto",
     collection: str,
     fmt: str = MONGODB,
     path: str | None = None,
@@ -40,7 +40,7 @@ def document_append(
 def read_collection(
     spark: SparkSession,
     *,
-    database: str = "coingecko",
+    database: str = "crypto",
     collection: str,
     fmt: str = MONGODB,
     path: str | None = None,
