@@ -322,3 +322,61 @@ MARKET_LOOKUP_LISTED_SQL = DECODED_MARKETS_CTE + """, catalog_ids AS (
 )
 SELECT "partition", "offset", gecko_id, last_updated, current_price
 FROM decoded WHERE gecko_id IN (SELECT gecko_id FROM catalog_ids)"""
+
+MARKETS_WITHOUT_CATALOG_SQL = DECODED_MARKETS_CTE + """, catalog_ids AS (
+  SELECT DISTINCT json_extract_string(try(decode(value)), '$.gecko_id') AS gecko_id
+  FROM catalog_messages
+  WHERE coalesce(try(json_type(try(decode(value)), '$.gecko_id')) = 'VARCHAR', false)
+)
+SELECT gecko_id, count(*) AS n_messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM decoded WHERE gecko_id IS NOT NULL AND gecko_id NOT IN (SELECT gecko_id FROM catalog_ids)
+GROUP BY gecko_id"""
+
+HEAVY_HITTER_COINS_SQL = DECODED_MARKETS_CTE + """, counts AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, gecko_id, count(*) AS n
+  FROM decoded WHERE gecko_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT day, gecko_id, CAST(n AS DOUBLE) AS approx_count
+FROM (SELECT *, sum(n) OVER (PARTITION BY day) AS total FROM counts)
+WHERE n >= 0.01 * total"""
+
+# One row per distinct message with its 25 decoded columns: the final state
+# of the rerun-safe load and of the de-duplicating stream.
+DISTINCT_MESSAGE_DOCUMENTS_SQL = DISTINCT_MESSAGES_CTE + f"""
+SELECT "partition", "offset", {DOCUMENT_COLUMNS} FROM messages"""
+
+MARKET_HISTORY_EXPORT_SQL = SNAPSHOTS_CTE + """
+SELECT day AS snapshot_date, gecko_id, last_updated, current_price, market_cap, total_volume,
+       circulating_supply, circulating_movement
+FROM snapshots"""
+
+PRICE_CHANGE_AUDIT_SQL = SNAPSHOTS_CTE + f""", probes AS (
+  SELECT gecko_id, last_updated, current_price, price_change_24h,
+         last_updated - INTERVAL 24 HOUR AS target
+  FROM snapshots WHERE {VALID_PRICE} AND price_change_24h IS NOT NULL
+), bases AS (
+  SELECT gecko_id, last_updated AS base_updated, current_price AS base_price FROM snapshots
+), matched AS (
+  SELECT p.*, b.base_updated, b.base_price
+  FROM probes p ASOF JOIN bases b ON p.gecko_id = b.gecko_id AND b.base_updated <= p.target
+)
+SELECT gecko_id, last_updated, base_updated, price_change_24h AS reported,
+       current_price - base_price AS computed, abs(price_change_24h - (current_price - base_price)) AS abs_diff
+FROM matched
+WHERE base_updated >= last_updated - INTERVAL 25 HOUR
+  AND base_price IS NOT NULL AND NOT isnan(base_price) AND base_price > 0"""
+
+MARKET_UPSERT_DOCUMENTS_SQL = DECODED_MARKETS_CTE + f""", from_messages AS (
+  SELECT {DOCUMENT_COLUMNS}, 'message' AS source FROM decoded
+  WHERE gecko_id IS NOT NULL AND last_updated IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY gecko_id, last_updated
+                             ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+), from_documents AS (
+  SELECT {DOCUMENT_COLUMNS}, 'document' AS source FROM market_documents
+  WHERE gecko_id IS NOT NULL AND last_updated IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY gecko_id, last_updated ORDER BY _id) = 1
+)
+SELECT * FROM from_messages
+UNION ALL
+SELECT * FROM from_documents d
+WHERE NOT EXISTS (SELECT 1 FROM from_messages m WHERE m.gecko_id = d.gecko_id AND m.last_updated = d.last_updated)"""

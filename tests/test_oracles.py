@@ -10,6 +10,7 @@ import pytest
 from helpers import rows
 from marketlane.plans import catalog, files, loads, markets
 from marketlane.plans import files_sql, markets_sql
+from marketlane.streaming import loads as streams
 
 TABLES = ["market_messages", "catalog_messages", "market_documents", "download_manifest", "archive_files"]
 
@@ -38,6 +39,14 @@ CASES = {
     "snapshot_gaps": (markets.snapshot_gaps, markets_sql.SNAPSHOT_GAPS_SQL),
     "market_preview": (markets.market_preview, markets_sql.MARKET_PREVIEW_SQL),
     "market_lookup_listed": (catalog.market_lookup_listed, markets_sql.MARKET_LOOKUP_LISTED_SQL),
+    "markets_without_catalog": (catalog.markets_without_catalog, markets_sql.MARKETS_WITHOUT_CATALOG_SQL),
+    "heavy_hitter_coins": (markets.heavy_hitter_coins, markets_sql.HEAVY_HITTER_COINS_SQL),
+    "market_incremental_load": (loads.market_incremental_load, markets_sql.DISTINCT_MESSAGE_DOCUMENTS_SQL),
+    "market_stream_dedupe": (streams.market_stream_dedupe, markets_sql.DISTINCT_MESSAGE_DOCUMENTS_SQL),
+    "market_stream_load": (streams.market_stream_load, markets_sql.MARKET_ETL_SQL),
+    "market_history_export": (loads.market_history_export, markets_sql.MARKET_HISTORY_EXPORT_SQL),
+    "price_change_audit": (markets.price_change_audit, markets_sql.PRICE_CHANGE_AUDIT_SQL),
+    "market_upsert_documents": (loads.market_upsert_documents, markets_sql.MARKET_UPSERT_DOCUMENTS_SQL),
     "download_plan": (files.download_plan, files_sql.DOWNLOAD_PLAN_SQL),
     "manifest_conflicts": (files.manifest_conflicts, files_sql.MANIFEST_CONFLICTS_SQL),
     "atl_repair": (loads.atl_repair, files_sql.ATL_REPAIR_SQL),
