@@ -9,7 +9,7 @@ import pytest
 
 from helpers import rows
 from marketlane.plans import catalog, files, loads, markets
-from marketlane.plans import files_sql, markets_sql
+from marketlane.plans import catalog_sql, files_sql, markets_sql
 from marketlane.streaming import loads as streams
 
 TABLES = ["market_messages", "catalog_messages", "market_documents", "download_manifest", "archive_files"]
@@ -47,6 +47,10 @@ CASES = {
     "market_history_export": (loads.market_history_export, markets_sql.MARKET_HISTORY_EXPORT_SQL),
     "price_change_audit": (markets.price_change_audit, markets_sql.PRICE_CHANGE_AUDIT_SQL),
     "market_upsert_documents": (loads.market_upsert_documents, markets_sql.MARKET_UPSERT_DOCUMENTS_SQL),
+    "catalog_platforms": (catalog.catalog_platforms, catalog_sql.CATALOG_PLATFORMS_SQL),
+    "chain_coin_counts": (catalog.chain_coin_counts, catalog_sql.CHAIN_COIN_COUNTS_SQL),
+    "shared_contract_addresses": (catalog.shared_contract_addresses, catalog_sql.SHARED_CONTRACT_ADDRESSES_SQL),
+    "symbol_collisions": (catalog.symbol_collisions, catalog_sql.SYMBOL_COLLISIONS_SQL),
     "download_plan": (files.download_plan, files_sql.DOWNLOAD_PLAN_SQL),
     "manifest_conflicts": (files.manifest_conflicts, files_sql.MANIFEST_CONFLICTS_SQL),
     "atl_repair": (loads.atl_repair, files_sql.ATL_REPAIR_SQL),
@@ -94,7 +98,11 @@ def close(a, b) -> bool:
     return a == b
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+# Add sf0.1 through ORACLE_SCALES for a longer run at the larger scale.
+SCALES = os.environ.get("ORACLE_SCALES", "sf0.01,odd").split(",")
+
+
+@pytest.fixture(scope="module", params=SCALES)
 def views(request, data_dir):
     folder = os.path.join(data_dir, request.param)
     con = duckdb.connect()
