@@ -44,6 +44,7 @@ CASES = {
     "market_incremental_load": (loads.market_incremental_load, markets_sql.DISTINCT_MESSAGE_DOCUMENTS_SQL),
     "market_stream_dedupe": (streams.market_stream_dedupe, markets_sql.DISTINCT_MESSAGE_DOCUMENTS_SQL),
     "market_stream_load": (streams.market_stream_load, markets_sql.MARKET_ETL_SQL),
+    "coin_latest_stream": (streams.coin_latest_stream, markets_sql.LATEST_MARKET_PER_COIN_SQL),
     "market_history_export": (loads.market_history_export, markets_sql.MARKET_HISTORY_EXPORT_SQL),
     "price_change_audit": (markets.price_change_audit, markets_sql.PRICE_CHANGE_AUDIT_SQL),
     "market_upsert_documents": (loads.market_upsert_documents, markets_sql.MARKET_UPSERT_DOCUMENTS_SQL),
