@@ -10,11 +10,18 @@ over the shared days. No pair list is ever materialised or joined.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The functions this module runs inside tasks travel by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = "gecko_id_a string, gecko_id_b string, n_days bigint, corr double"
 
 

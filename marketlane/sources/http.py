@@ -9,6 +9,7 @@ task or a second action from calling the API again.
 from __future__ import annotations
 
 import os
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -17,9 +18,14 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The functions this module runs inside tasks travel by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSE_SCHEMA = "request_id bigint, url string, status int, body binary, error string, fetched_at timestamp"
 DOWNLOAD_SCHEMA = (
     "file_id string, dest_path string, action string, status int, n_bytes bigint, outcome string, error string"
