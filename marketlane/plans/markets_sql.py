@@ -83,7 +83,7 @@ WITH texts AS (
          CASE WHEN coalesce(try(json_type(t)) = 'OBJECT', false) THEN CAST(t AS JSON) END AS j
   FROM texts
 ), wire AS (
-  SELECT "partition", "offset", "timestamp",
+  SELECT "partition", "offset", "timestamp", j,
     {_wire_columns()}
   FROM parsed
 ), typed AS (
@@ -380,3 +380,24 @@ SELECT * FROM from_messages
 UNION ALL
 SELECT * FROM from_documents d
 WHERE NOT EXISTS (SELECT 1 FROM from_messages m WHERE m.gecko_id = d.gecko_id AND m.last_updated = d.last_updated)"""
+
+
+_KNOWN_KEYS = "[" + ", ".join(f"'{n}'" for n, _ in MARKET_WIRE_FIELDS) + "]"
+_MISMATCH = " OR ".join(
+    f"(coalesce(json_type(j, '$.{n}'), 'NULL') <> 'NULL' AND {n} IS NULL)" for n, _ in MARKET_WIRE_FIELDS
+)
+
+# Failing messages with their sorted rule names; one row per distinct message.
+MARKET_VALIDATE_SQL = DISTINCT_MESSAGES_CTE + f""", checks AS (
+  SELECT "partition", "offset", gecko_id,
+    CASE WHEN j IS NULL THEN ['bad_json'] ELSE list_concat(
+      CASE WHEN last_updated IS NULL THEN ['bad_last_updated'] ELSE [] END,
+      CASE WHEN NOT coalesce({VALID_PRICE}, false) THEN ['bad_price'] ELSE [] END,
+      CASE WHEN circulating_supply IS NULL OR circulating_supply <= 0 OR isinf(circulating_supply)
+           THEN ['bad_supply'] ELSE [] END,
+      CASE WHEN gecko_id IS NULL THEN ['no_id'] ELSE [] END,
+      CASE WHEN {_MISMATCH} THEN ['type_mismatch'] ELSE [] END,
+      CASE WHEN NOT list_has_all({_KNOWN_KEYS}, json_keys(j)) THEN ['unknown_key'] ELSE [] END) END AS reasons
+  FROM messages
+)
+SELECT "partition", "offset", gecko_id, reasons FROM checks WHERE len(reasons) > 0"""

@@ -40,6 +40,7 @@ CASES = {
     "market_preview": (markets.market_preview, markets_sql.MARKET_PREVIEW_SQL),
     "market_lookup_listed": (catalog.market_lookup_listed, markets_sql.MARKET_LOOKUP_LISTED_SQL),
     "markets_without_catalog": (catalog.markets_without_catalog, markets_sql.MARKETS_WITHOUT_CATALOG_SQL),
+    "market_validate": (loads.market_validate, markets_sql.MARKET_VALIDATE_SQL),
     "heavy_hitter_coins": (markets.heavy_hitter_coins, markets_sql.HEAVY_HITTER_COINS_SQL),
     "market_incremental_load": (loads.market_incremental_load, markets_sql.DISTINCT_MESSAGE_DOCUMENTS_SQL),
     "market_stream_dedupe": (streams.market_stream_dedupe, markets_sql.DISTINCT_MESSAGE_DOCUMENTS_SQL),
