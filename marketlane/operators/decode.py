@@ -28,6 +28,7 @@ from marketlane.schemas import (
     MARKET_FIELDS,
     MARKET_WIRE_SCHEMA,
     NARROWED_FIELDS,
+    NUMERIC_MESSAGE_FIELDS,
 )
 
 MESSAGE_META: tuple[str, ...] = ("partition", "offset", "timestamp")
@@ -61,10 +62,25 @@ def type_market_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _number_only(value: F.Column, key: str) -> F.Column:
+    """Spark's JSON reader also turns the strings "NaN" and "Infinity" into
+    doubles; a numeric field takes JSON numbers only, so such a value is NULL
+    when the payload quotes it. The text is searched only for the rare
+    non-finite values."""
+    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    quoted = payload_text("value").rlike(f'"{key}"\\s*:\\s*"')
+    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value)
+
+
 def decode_market_wire(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 22 fields as sent (dates still text, no narrowing), plus `keep`."""
     parsed = evaluated_once(F.from_json(payload_text("value"), MARKET_WIRE_SCHEMA)).alias("_m")
-    return messages.select(*keep, parsed).select(*keep, *[F.col(f"_m.{n}").alias(n) for n in MARKET_FIELDS])
+    carried = [*keep, "value"] if "value" not in keep else list(keep)
+    fields = [
+        (_number_only(F.col(f"_m.{n}"), n) if n in NUMERIC_MESSAGE_FIELDS else F.col(f"_m.{n}")).alias(n)
+        for n in MARKET_FIELDS
+    ]
+    return messages.select(*carried, parsed).select(*keep, *fields)
 
 
 def decode_markets(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -10,25 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.schemas import MARKET_DOCUMENT_FIELDS, MARKET_FIELDS
-
-NUMERIC_MESSAGE_FIELDS = [
-    "current_price",
-    "market_cap",
-    "fully_diluted_valuation",
-    "total_volume",
-    "high_24h",
-    "low_24h",
-    "price_change_24h",
-    "price_change_percentage_24h",
-    "circulating_supply",
-    "total_supply",
-    "max_supply",
-    "ath",
-    "ath_change_percentage",
-    "atl",
-    "atl_change_percentage",
-]
+from marketlane.functions import encode_json_value
+from marketlane.schemas import MARKET_DOCUMENT_FIELDS, MARKET_FIELDS, NUMERIC_MESSAGE_FIELDS
 
 
 def market_documents_compact(documents: DataFrame) -> DataFrame:
@@ -138,10 +121,9 @@ def republish_documents(documents: DataFrame) -> DataFrame:
     bare NaN, Infinity or -Infinity so that the market decoder reads them
     back as numbers.
     """
-    text = F.to_json(
-        F.struct(*[F.col(c) for c in MARKET_FIELDS]),
-        {"ignoreNullFields": "false", "timestampFormat": ISO_UTC_MILLIS, "timeZone": "UTC"},
+    value = encode_json_value(
+        *MARKET_FIELDS,
+        numeric_keys=NUMERIC_MESSAGE_FIELDS,
+        options={"timestampFormat": ISO_UTC_MILLIS, "timeZone": "UTC"},
     )
-    keys = "|".join(NUMERIC_MESSAGE_FIELDS)
-    bare = F.regexp_replace(text, f'("(?:{keys})"):"(NaN|Infinity|-Infinity)"', "$1:$2")
-    return documents.select("_id", bare.cast("binary").alias("value"))
+    return documents.select("_id", value.alias("value"))

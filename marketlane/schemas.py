@@ -37,6 +37,9 @@ MARKET_WIRE_FIELDS: list[tuple[str, T.DataType]] = [
 
 MARKET_FIELDS: list[str] = [name for name, _ in MARKET_WIRE_FIELDS]
 
+# Fields that take only JSON numbers.
+NUMERIC_MESSAGE_FIELDS: list[str] = [name for name, t in MARKET_WIRE_FIELDS if isinstance(t, T.DoubleType)]
+
 MARKET_WIRE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in MARKET_WIRE_FIELDS])
 
 # Fields stored as timestamps and fields narrowed to 32-bit floats on load.

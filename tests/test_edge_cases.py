@@ -43,6 +43,7 @@ def test_field_typing_rules(spark):
         '{"gecko_id": "coin-c", "market_cap_rank": 2.0, "market_cap": 5}',
         '{"gecko_id": "coin-d", "market_cap_rank": 3000000000, "high_24h": NaN}',
         '{"gecko_id": "coin-e", "Current_Price": 9, "extra": [1, 2], "symbol": 7}',
+        '{"gecko_id": "coin-f", "current_price": "NaN", "high_24h": "Infinity", "low_24h": -Infinity}',
     ]
     out = {r["gecko_id"]: r for r in rows(decode_markets(messages(spark, texts)))}
     assert out["coin-a"]["current_price"] == 3.0 and out["coin-a"]["market_cap_rank"] == 7
@@ -51,6 +52,9 @@ def test_field_typing_rules(spark):
     assert out["coin-c"]["market_cap_rank"] is None and out["coin-c"]["market_cap"] == 5.0
     assert out["coin-d"]["market_cap_rank"] is None and math.isnan(out["coin-d"]["high_24h"])
     assert out["coin-e"]["current_price"] is None and out["coin-e"]["symbol"] == "7"
+    # Quoted non-finite strings are not numbers; bare ones are.
+    assert out["coin-f"]["current_price"] is None and out["coin-f"]["high_24h"] is None
+    assert out["coin-f"]["low_24h"] == float("-inf")
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
