@@ -19,6 +19,8 @@ WITH texts AS (
          WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.gecko_id') AS VARCHAR) END AS gecko_id,
     CASE json_type(j, '$.symbol') WHEN 'VARCHAR' THEN json_extract_string(j, '$.symbol')
          WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.symbol') AS VARCHAR) END AS symbol,
+    CASE json_type(j, '$.name') WHEN 'VARCHAR' THEN json_extract_string(j, '$.name')
+         WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.name') AS VARCHAR) END AS name,
     CASE WHEN json_type(j, '$.platforms') = 'OBJECT' THEN json_extract(j, '$.platforms') END AS platforms
   FROM parsed
 ), latest AS (
@@ -50,3 +52,30 @@ SELECT symbol_norm, count(DISTINCT gecko_id) AS n_coins, list_sort(list(DISTINCT
 FROM (SELECT lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol_norm, gecko_id
       FROM latest WHERE symbol IS NOT NULL)
 GROUP BY symbol_norm HAVING count(DISTINCT gecko_id) >= 2"""
+
+
+def platforms_map(col: str) -> str:
+    """A JSON object of chain to address as a MAP, values as the decoder types
+    strings; NULL stays NULL and an empty object gives an empty map."""
+    return f"""CASE WHEN {col} IS NOT NULL THEN coalesce(
+    (SELECT map_from_entries(list({{'key': e.key, 'value': CASE e.type WHEN 'NULL' THEN NULL
+                                   WHEN 'VARCHAR' THEN json_extract_string(e.value, '$')
+                                   ELSE CAST(e.value AS VARCHAR) END}}))
+     FROM json_each({col}) e),
+    CAST(MAP {{}} AS MAP(VARCHAR, VARCHAR))) END"""
+
+
+CATALOG_LATEST_SQL = LATEST_CATALOG_CTE + f""", spans AS (
+  SELECT gecko_id, min(CAST(timezone('UTC', "timestamp") AS DATE)) AS first_seen,
+         max(CAST(timezone('UTC', "timestamp") AS DATE)) AS last_seen
+  FROM entries WHERE gecko_id IS NOT NULL GROUP BY gecko_id
+), last_day AS (
+  SELECT max(CAST(timezone('UTC', "timestamp") AS DATE)) AS d FROM catalog_messages
+)
+SELECT l.gecko_id, l.symbol, l.name, {platforms_map("l.platforms")} AS platforms,
+  s.first_seen, s.last_seen, s.last_seen = (SELECT d FROM last_day) AS listed
+FROM latest l JOIN spans s USING (gecko_id)"""
+
+# Every catalog message decoded, one row per message, repeats included.
+CATALOG_ETL_SQL = LATEST_CATALOG_CTE + f"""
+SELECT gecko_id, symbol, name, {platforms_map("platforms")} AS platforms FROM entries"""

@@ -50,6 +50,8 @@ CASES = {
     "price_change_audit": (markets.price_change_audit, markets_sql.PRICE_CHANGE_AUDIT_SQL),
     "market_upsert_documents": (loads.market_upsert_documents, markets_sql.MARKET_UPSERT_DOCUMENTS_SQL),
     "catalog_platforms": (catalog.catalog_platforms, catalog_sql.CATALOG_PLATFORMS_SQL),
+    "catalog_latest": (catalog.catalog_latest, catalog_sql.CATALOG_LATEST_SQL),
+    "catalog_etl": (loads.catalog_etl, catalog_sql.CATALOG_ETL_SQL),
     "chain_coin_counts": (catalog.chain_coin_counts, catalog_sql.CHAIN_COIN_COUNTS_SQL),
     "shared_contract_addresses": (catalog.shared_contract_addresses, catalog_sql.SHARED_CONTRACT_ADDRESSES_SQL),
     "symbol_collisions": (catalog.symbol_collisions, catalog_sql.SYMBOL_COLLISIONS_SQL),
@@ -77,6 +79,8 @@ def norm(v):
         return ("f", v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return ("map", tuple(sorted((k, norm(x)) for k, x in v.items())))
     return v
 
 
