@@ -79,3 +79,61 @@ FROM latest l JOIN spans s USING (gecko_id)"""
 # Every catalog message decoded, one row per message, repeats included.
 CATALOG_ETL_SQL = LATEST_CATALOG_CTE + f"""
 SELECT gecko_id, symbol, name, {platforms_map("platforms")} AS platforms FROM entries"""
+
+# Entries per coin and crawl day (the day's message with the greatest
+# (timestamp, offset)), with the day's position among all crawl days and a
+# canonical form of the entry for equality (maps as sorted entry lists).
+DAY_ENTRIES_CTE = LATEST_CATALOG_CTE + f""", days AS (
+  SELECT d, CAST(row_number() OVER (ORDER BY d) - 1 AS INTEGER) AS i
+  FROM (SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS d FROM catalog_messages)
+), day_entries AS (
+  SELECT e.gecko_id, e.symbol, e.name, {platforms_map("e.platforms")} AS platforms, days.d, days.i
+  FROM entries e JOIN days ON days.d = CAST(timezone('UTC', e."timestamp") AS DATE)
+  WHERE e.gecko_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY e.gecko_id, days.d ORDER BY e."timestamp" DESC, e."offset" DESC) = 1
+), keyed AS (
+  SELECT *, [symbol, name] AS texts,
+         CASE WHEN platforms IS NULL THEN NULL ELSE list_sort(map_entries(platforms)) END AS plist
+  FROM day_entries
+)"""
+
+CATALOG_HISTORY_SQL = DAY_ENTRIES_CTE + """, marked AS (
+  SELECT *, CASE WHEN lag(i) OVER w IS NULL OR lag(i) OVER w <> i - 1
+                   OR lag(texts) OVER w IS DISTINCT FROM texts OR lag(plist) OVER w IS DISTINCT FROM plist
+                 THEN 1 ELSE 0 END AS new_run
+  FROM keyed WINDOW w AS (PARTITION BY gecko_id ORDER BY i)
+), runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY gecko_id ORDER BY i ROWS UNBOUNDED PRECEDING) AS run FROM marked
+), versions AS (
+  SELECT gecko_id, run, min(d) AS valid_from, max(i) AS last_i,
+         arg_min(symbol, i) AS symbol, arg_min(name, i) AS name, arg_min(platforms, i) AS platforms
+  FROM runs GROUP BY gecko_id, run
+)
+SELECT v.gecko_id, v.valid_from, nd.d AS valid_to, v.symbol, v.name, v.platforms
+FROM versions v LEFT JOIN days nd ON nd.i = v.last_i + 1"""
+
+CATALOG_CHANGES_SQL = DAY_ENTRIES_CTE + """, pairs AS (
+  SELECT coalesce(c.gecko_id, p.gecko_id) AS gecko_id, days.d AS crawl_day, c.gecko_id IS NOT NULL AS cur,
+         p.gecko_id IS NOT NULL AS prev, p.symbol AS p_symbol, c.symbol AS c_symbol, p.name AS p_name,
+         c.name AS c_name, p.plist AS p_plist, c.plist AS c_plist
+  FROM days
+  JOIN (SELECT * FROM keyed) c ON c.i = days.i
+  FULL OUTER JOIN (SELECT * FROM keyed) p ON p.gecko_id = c.gecko_id AND p.i = c.i - 1
+  WHERE days.i > 0
+), all_pairs AS (
+  SELECT * FROM pairs
+  UNION ALL
+  SELECT p.gecko_id, days.d, false, true, p.symbol, NULL, p.name, NULL, p.plist, NULL
+  FROM keyed p JOIN days ON days.i = p.i + 1
+  WHERE NOT EXISTS (SELECT 1 FROM keyed c WHERE c.gecko_id = p.gecko_id AND c.i = p.i + 1)
+)
+SELECT crawl_day, gecko_id, change, old_value, new_value FROM (
+  SELECT crawl_day, gecko_id, 'added' AS change, NULL AS old_value, NULL AS new_value FROM all_pairs
+  WHERE cur AND NOT prev
+  UNION ALL SELECT crawl_day, gecko_id, 'removed', NULL, NULL FROM all_pairs WHERE prev AND NOT cur
+  UNION ALL SELECT crawl_day, gecko_id, 'symbol', p_symbol, c_symbol FROM all_pairs
+  WHERE cur AND prev AND p_symbol IS DISTINCT FROM c_symbol
+  UNION ALL SELECT crawl_day, gecko_id, 'name', p_name, c_name FROM all_pairs
+  WHERE cur AND prev AND p_name IS DISTINCT FROM c_name
+  UNION ALL SELECT crawl_day, gecko_id, 'platforms', NULL, NULL FROM all_pairs
+  WHERE cur AND prev AND p_plist IS DISTINCT FROM c_plist)"""

@@ -52,6 +52,8 @@ CASES = {
     "catalog_platforms": (catalog.catalog_platforms, catalog_sql.CATALOG_PLATFORMS_SQL),
     "catalog_latest": (catalog.catalog_latest, catalog_sql.CATALOG_LATEST_SQL),
     "catalog_etl": (loads.catalog_etl, catalog_sql.CATALOG_ETL_SQL),
+    "catalog_history": (catalog.catalog_history, catalog_sql.CATALOG_HISTORY_SQL),
+    "catalog_changes": (catalog.catalog_changes, catalog_sql.CATALOG_CHANGES_SQL),
     "chain_coin_counts": (catalog.chain_coin_counts, catalog_sql.CHAIN_COIN_COUNTS_SQL),
     "shared_contract_addresses": (catalog.shared_contract_addresses, catalog_sql.SHARED_CONTRACT_ADDRESSES_SQL),
     "symbol_collisions": (catalog.symbol_collisions, catalog_sql.SYMBOL_COLLISIONS_SQL),
