@@ -77,8 +77,9 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
         parts = [pa.array([], pa.list_(pa.int32()))]
+        sizes = np.diff(vocabulary.starts)
         for part in text_slices(iter([batch]), "text"):
-            ids, starts = encode_texts(part.column(0), lambda words: encode_words(words, vocabulary))
+            ids, starts = encode_texts(part.column(0), lambda strings: encode_strings(strings, vocabulary), sizes)
             parts.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32())))
         return pa.concat_arrays(parts)
 
@@ -133,32 +134,15 @@ def _flat(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.ascontiguousarray(tokens.flatten().to_numpy(), "<i4"), np.concatenate([[0], np.cumsum(counts)]).astype(int)
 
 
-def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of distinct chunks in a row, and the number of ids of each.
-
-    Before a space that leads a word there is always a split, so chunks that
-    start with one are split in one go; the others are split one by one.
-    """
-    leads = regex.compile(r" [^\s<]").match
-    spaced = np.array([leads(w) is not None for w in words], bool)
-    order = np.argsort(~spaced, kind="stable")
-    arranged = [words[i] for i in order]
-    whole = ["".join(arranged[: spaced.sum()]), *arranged[spaced.sum() :]]
-    pieces = [p for t in whole for p in _split(t, vocabulary)]
-    data = np.frombuffer("".join(whole).encode(), np.uint8)
+def encode_strings(strings: list[str], vocabulary: Vocabulary) -> np.ndarray:
+    """Ids of all strings in a row. Equal pieces are encoded once."""
+    pieces = [p for t in strings for p in _split(t, vocabulary)]
+    data = np.frombuffer("".join(strings).encode(), np.uint8)
     letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    bounds = letters[np.cumsum([0, *map(len, pieces)])]
-    tokens = distinct(data, bounds)
+    tokens = distinct(data, letters[np.cumsum([0, *map(len, pieces)])])
     ids, count = encode_pieces(tokens.dictionary, vocabulary)
     which = tokens.indices.to_numpy()
-    begins = np.concatenate([[0], np.cumsum(count)])[:-1]
-    flat, ends = gather(ids, begins[which], count[which])
-    sizes = np.array([len(w.encode()) for w in arranged], int)
-    edges = ends[np.searchsorted(bounds, np.concatenate([[0], np.cumsum(sizes)]))]
-    # Back to the order of the chunks.
-    back = np.argsort(order, kind="stable")
-    counts = np.diff(edges)[back]
-    return gather(flat, edges[:-1][back], counts)[0], counts
+    return gather(ids, (np.cumsum(count) - count)[which], count[which])[0]
 
 
 def _split(text: str, vocabulary: Vocabulary) -> list[str]:

@@ -36,10 +36,10 @@ def pack_documents(
 ) -> DataFrame:
     """Put all documents into as few sequences of `capacity` tokens as can be found.
 
-    `tokenizer_json` is the content of a file of the `tokenizers` library. A
-    document is its token ids and one `separator`; a null or empty text is a
-    separator alone. Longer ones are cut into pieces of `capacity`, of which the first may
-    be shorter. Returns one row per piece: the id, `piece`, `start`, `length`,
+    `tokenizer_json` is the content of a byte-level BPE file of the
+    `tokenizers` library. A document is its token ids and one `separator`; a null or empty text is a
+    separator alone. Longer ones are cut into pieces of `capacity`, of which
+    the first may be shorter. Returns one row per piece: the id, `piece`, `start`, `length`,
     `ids_crc32`, `sequence_id` and `offset`. Repeated rows are packed like any
     others; other columns are ignored.
     """
@@ -77,13 +77,17 @@ def _pieces(
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            counts = np.array([len(i) for i in ids], int)
-            return np.fromiter((i for row in ids for i in row), np.uint32, counts.sum()), counts
+        vocabulary = tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            sizes[i] = len(token)  # such vocabularies write each byte as one character
+
+        def encode(strings: list[str]) -> np.ndarray:
+            found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            return np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in found)])
 
         for batch in text_slices(batches, "_text"):
-            ids, starts = encode_texts(batch.column("_text"), encode)
+            ids, starts = encode_texts(batch.column("_text"), encode, sizes)
             rows = []
             for row, (lo, hi) in enumerate(zip(starts, starts[1:])):
                 document = np.append(ids[lo:hi], np.uint32(separator)).astype("<u4")

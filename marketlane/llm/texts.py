@@ -7,6 +7,7 @@ longer text by itself.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,12 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 16 << 20
+CHUNKS_AT_ONCE = 2000
 
 # First bytes before which a space never starts a new chunk: ASCII white
 # space, the lead bytes of all other white space, and "<" of special tokens.
 _JOINED = np.zeros(256, bool)
 _JOINED[list(b" \t\n\x0b\x0c\r<\xc2\xe1\xe2\xe3")] = True
 
+_LEADS = re.compile(r" [^\s\x85<]").match
+
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, and where each text starts (null is empty)."""
@@ -72,17 +76,29 @@ def gather(flat: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.n
 
 
 def encode_texts(
-    texts: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+    texts: pa.Array, encode: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in a row, and where each text's ids start.
+    """Byte-level token ids of all texts in a row, and where each text's ids start.
 
-    `encode` gets the distinct chunks of the texts and returns their ids in a
-    row and the number of ids of each.
+    `encode` gets strings made of the distinct chunks of the texts and returns
+    all their ids in a row; `token_bytes` is the length of each token. Before
+    a space that leads a word there is always a split, so chunks that start
+    with one are joined to longer strings; others are strings of their own.
     """
     data, starts = text_bytes(texts)
     words, first = chunks(data, starts)
-    ids, count = encode(words.dictionary.cast(pa.large_string()).to_pylist())
+    known = words.dictionary.cast(pa.large_string()).to_pylist()
+    leads = [_LEADS(w) is not None for w in known]
+    order = np.argsort(~np.array(leads, bool), kind="stable")
+    ordered = [known[i] for i in order]
+    joined = sum(leads)
+    strings = ["".join(ordered[i : min(i + CHUNKS_AT_ONCE, joined)]) for i in range(0, joined, CHUNKS_AT_ONCE)]
+    ids = encode(strings + ordered[joined:])
+    token_ends = np.concatenate([[0], np.cumsum(token_bytes[ids])])
+    sizes = pc.binary_length(words.dictionary).to_numpy(zero_copy_only=False)[order]
+    edges = np.searchsorted(token_ends, np.concatenate([[0], np.cumsum(sizes)]))
+    begins, count = np.zeros((2, len(known)), np.int64)
+    begins[order], count[order] = edges[:-1], np.diff(edges)
     which = words.indices.to_numpy()
-    begins = np.concatenate([[0], np.cumsum(count)])[:-1]
     flat, ends = gather(ids, begins[which], count[which])
     return flat, ends[first]
