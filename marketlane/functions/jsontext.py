@@ -4,24 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlane.functions._col import as_col
 
+VALUES = T.MapType(T.StringType(), T.VariantType())
+
 
 def payload_text(value: Column | str = "value") -> Column:
     """Message bytes as UTF-8 text."""
     return as_col(value).cast("string")
 
 
+def parse_json(text: Column | str, schema: T.DataType) -> Column:
+    """The text as one JSON value of the given type; NULL for anything else.
+
+    Spark's reader stops at the end of the first value and accepts single
+    quotes. The text is therefore read as a field of an object, where
+    anything after the value is an error, and with double quotes only.
+    """
+    wrapped = F.concat(F.lit('{"v":'), as_col(text), F.lit("}"))
+    parsed = F.from_json(wrapped, T.StructType([T.StructField("v", schema)]), {"allowSingleQuotes": "false"})
+    return parsed.getField("v")
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as one JSON object (possibly empty).
+    """True when the text is one JSON object (possibly empty, bare NaN allowed);
+    false, never NULL, for anything else."""
+    return parse_json(text, VALUES).isNotNull()
+
+
+def checked_field(value: Column, field: T.DataType, kind: Column) -> Column:
+    """A field read from JSON, or NULL if the JSON value was of another kind.
 
-    A map parse accepts any object, non-numeric numbers such as bare NaN
-    included, and gives NULL for arrays, scalars, `null` and malformed text.
-    Returns false, never NULL, for a NULL text.
+    The reader turns quoted "NaN" and "Infinity" into numbers, and objects and
+    arrays into strings. `kind`, the type of the value as it was sent, is
+    evaluated only where the result looks like one of these.
     """
-    parsed = F.from_json(as_col(text), "map<string,string>")
-    return F.coalesce(parsed.isNotNull(), F.lit(False))
+    if isinstance(field, T.DoubleType):
+        suspect = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+        return F.when(suspect & (kind == "STRING"), F.lit(None)).otherwise(value)
+    if isinstance(field, T.StringType):
+        suspect = value.startswith("{") | value.startswith("[")
+        return F.when(suspect & (kind != "STRING"), F.lit(None)).otherwise(value)
+    return value
 
 
 def evaluated_once(expr: Column) -> Column:
@@ -29,12 +55,11 @@ def evaluated_once(expr: Column) -> Column:
 
     Catalyst otherwise inlines a parsed struct into every field that reads
     it, re-parsing the JSON text once per field. Behind a generator the text
-    is parsed once per row, and unread fields are still pruned from the
-    parse schema.
+    is parsed once per row.
     """
     return F.explode(F.array(expr))
 
 
 def is_json_array(text: Column | str) -> Column:
     """True when the text parses as a JSON array (possibly empty)."""
-    return F.coalesce(F.json_array_length(as_col(text)).isNotNull(), F.lit(False))
+    return parse_json(text, T.ArrayType(T.VariantType())).isNotNull()

@@ -18,6 +18,9 @@ _ZONE = r"(Z|[+-]\d{2}:?\d{2})"
 DATE_ONLY = f"^{_DATE}$"
 LOCAL_DATETIME = f"^{_DATE}[T ]{_TIME}$"
 ZONED_DATETIME = f"^{_DATE}[T ]{_TIME}{_ZONE}$"
+# ISO text may leave out the seconds, and the minutes of an offset.
+NO_SECONDS = rf"^({_DATE}[T ]\d{{2}}:\d{{2}})((?:Z|[+-]\d{{2}}(?::?\d{{2}})?)?)$"
+SHORT_OFFSET = rf"^({_DATE}[T ]{_TIME}[+-]\d{{2}})$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -33,7 +36,14 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     zoned = F.when(s.rlike(ZONED_DATETIME), s)
     local = F.when(s.rlike(LOCAL_DATETIME), F.concat(s, F.lit("Z")))
     date_only = F.when(s.rlike(DATE_ONLY), F.concat(s, F.lit("T00:00:00Z")))
-    return F.coalesce(zoned, local, date_only).try_cast("timestamp")
+    return F.coalesce(zoned, local, date_only, _completed(s)).try_cast("timestamp")
+
+
+def _completed(s: Column) -> Column:
+    """Text without seconds or with an hour-only offset, with both written out in UTC form."""
+    timed = F.regexp_replace(s, NO_SECONDS, "$1:00$2")
+    zoned = F.regexp_replace(timed, SHORT_OFFSET, "$1:00")
+    return F.when(zoned.rlike(ZONED_DATETIME), zoned).when(zoned.rlike(LOCAL_DATETIME), F.concat(zoned, F.lit("Z")))
 
 
 def utc_day_number(ts: Column | str) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from marketlane.functions import (
     circulating_movement,
@@ -20,15 +21,13 @@ from marketlane.functions import (
     parse_utc_timestamp,
     payload_text,
 )
-from marketlane.functions.jsontext import evaluated_once
+from marketlane.functions.jsontext import VALUES, checked_field, evaluated_once, parse_json
 from marketlane.schemas import (
-    CATALOG_FIELDS,
     CATALOG_WIRE_SCHEMA,
     DATE_FIELDS,
     MARKET_FIELDS,
     MARKET_WIRE_SCHEMA,
     NARROWED_FIELDS,
-    NUMERIC_MESSAGE_FIELDS,
 )
 
 MESSAGE_META: tuple[str, ...] = ("partition", "offset", "timestamp")
@@ -62,25 +61,23 @@ def type_market_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _number_only(value: F.Column, key: str) -> F.Column:
-    """Spark's JSON reader also turns the strings "NaN" and "Infinity" into
-    doubles; a numeric field takes JSON numbers only, so such a value is NULL
-    when the payload quotes it. The text is searched only for the rare
-    non-finite values."""
-    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    quoted = payload_text("value").rlike(f'"{key}"\\s*:\\s*"')
-    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value)
+def _as_sent(record: str, field: StructField) -> F.Column:
+    """A field of the parsed message, NULL if it was sent as another kind of value."""
+    kind = F.schema_of_variant(parse_json(payload_text("value"), VALUES)[field.name])
+    return checked_field(F.col(f"{record}.{field.name}"), field.dataType, kind).alias(field.name)
 
 
-def decode_market_wire(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The 22 fields as sent (dates still text, no narrowing), plus `keep`."""
-    parsed = evaluated_once(F.from_json(payload_text("value"), MARKET_WIRE_SCHEMA)).alias("_m")
+def decode_market_wire(
+    messages: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = MARKET_FIELDS
+) -> DataFrame:
+    """The fields as sent (dates still text, no narrowing), plus `keep`.
+
+    Only the named fields are parsed; a job that reads few should name them.
+    """
+    schema = StructType([MARKET_WIRE_SCHEMA[name] for name in fields])
+    parsed = evaluated_once(parse_json(payload_text("value"), schema)).alias("_m")
     carried = [*keep, "value"] if "value" not in keep else list(keep)
-    fields = [
-        (_number_only(F.col(f"_m.{n}"), n) if n in NUMERIC_MESSAGE_FIELDS else F.col(f"_m.{n}")).alias(n)
-        for n in MARKET_FIELDS
-    ]
-    return messages.select(*carried, parsed).select(*keep, *fields)
+    return messages.select(*carried, parsed).select(*keep, *[_as_sent("_m", field) for field in schema])
 
 
 def decode_markets(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -100,5 +97,6 @@ def decode_catalog(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     and NULL addresses survive, JSON null gives a NULL map and a value that is
     not an object gives NULL.
     """
-    parsed = evaluated_once(F.from_json(payload_text("value"), CATALOG_WIRE_SCHEMA)).alias("_c")
-    return messages.select(*keep, parsed).select(*keep, *[F.col(f"_c.{n}").alias(n) for n in CATALOG_FIELDS])
+    parsed = evaluated_once(parse_json(payload_text("value"), CATALOG_WIRE_SCHEMA)).alias("_c")
+    carried = [*keep, "value"] if "value" not in keep else list(keep)
+    return messages.select(*carried, parsed).select(*keep, *[_as_sent("_c", field) for field in CATALOG_WIRE_SCHEMA])

@@ -35,18 +35,25 @@ def coin_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of coins over standardised behaviour features.
 
     Missing features are imputed with the column median before scaling, so
-    every coin gets a cluster.
+    every coin gets a cluster. There are `k` clusters, or one for each
+    different behaviour if there are fewer; coins that are all alike form one.
     """
     filled = [f"_{c}" for c in CLUSTER_FEATURES]
     # One row per coin, fitted by several passes: checkpoint it once to the
     # shared checkpoint folder instead of recomputing it from the topic.
     data = features.select("gecko_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES]).checkpoint()
+    # A feature that no coin has yet says nothing about any of them.
+    known = data.agg(*[F.count(c).alias(c) for c in CLUSTER_FEATURES]).first()
+    data = data.na.fill(0.0, subset=[c for c in CLUSTER_FEATURES if not known[c]] or ["gecko_id"])
+    kinds = data.select(*CLUSTER_FEATURES).distinct().limit(k).count()
+    if kinds < 2:
+        return data.select("gecko_id", F.lit(0).alias("cluster"), *CLUSTER_FEATURES)
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=CLUSTER_FEATURES, outputCols=filled, strategy="median"),
             VectorAssembler(inputCols=filled, outputCol="_raw", handleInvalid="keep"),
             StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
-            KMeans(featuresCol="_scaled", predictionCol="cluster", k=k, seed=seed),
+            KMeans(featuresCol="_scaled", predictionCol="cluster", k=kinds, seed=seed),
         ]
     )
     model = pipeline.fit(data)
@@ -87,7 +94,8 @@ def volume_anomalies(snapshots: DataFrame, threshold: float = 3.5) -> DataFrame:
 def daily_volume(snapshots: DataFrame) -> DataFrame:
     """Each coin's volume at its last snapshot of each day with a positive volume."""
     vol = F.col("total_volume").cast("double")
-    kept = snapshots.where(vol.isNotNull() & ~F.isnan(vol) & (vol > 0)).withColumn("day", utc_date("last_updated"))
+    usable = vol.isNotNull() & ~F.isnan(vol) & (vol > 0) & (vol < float("inf"))
+    kept = snapshots.where(usable).withColumn("day", utc_date("last_updated"))
     return kept.groupBy("gecko_id", "day").agg(F.max_by(vol, "last_updated").alias("volume"))
 
 
@@ -117,18 +125,12 @@ def price_forecast(ohlc: DataFrame, volumes: DataFrame) -> DataFrame:
     # it once rather than recompute it from the topic for each pass.
     clean = daily.na.fill(0.0, subset=feats).checkpoint()
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="skip")
-    train = assembler.transform(
-        clean.where(F.col("label").isNotNull() & F.col("_next_is_tomorrow"))
-    )
+    # One day without any change belongs to every history: it leaves a long one
+    # as it is, and gives a market without two days in a row a model as well.
+    still = clean.sparkSession.createDataFrame([(0.0, 0.0, 0.0, 0.0)], "ret double, vol_chg double, gap7 double, label double")
+    known = clean.where(F.col("label").isNotNull() & F.col("_next_is_tomorrow")).select(*feats, "label")
+    train = assembler.transform(known.union(still))
     last = assembler.transform(clean.where(F.col("_is_last")))
-    if train.limit(1).count() == 0:
-        return last.select(
-            "gecko_id",
-            F.col("day").alias("last_day"),
-            F.date_add("day", 1).alias("forecast_day"),
-            F.col("close").alias("last_close"),
-            F.col("close").alias("forecast_close"),
-        )
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(train)
     predicted = model.transform(last)
     return predicted.select(

@@ -18,7 +18,7 @@ from marketlane.operators import documents as docs
 from marketlane.operators import quality
 from marketlane.operators.decode import decode_markets
 from marketlane.plans import ingest, markets
-from marketlane.schemas import MARKET_DOCUMENT_FIELDS
+from marketlane.schemas import MARKET_DOCUMENT_FIELDS, TOPIC_MESSAGE_SCHEMA
 from marketlane.sources.collections import document_append, read_collection
 from marketlane.sources.tables import read_table
 from marketlane.sources.topics import topic_write
@@ -119,7 +119,16 @@ def market_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rerun-safe market load into a fresh collection; returns its contents."""
     collection = new_work_dir(spark, "collections/markets_incremental")
     incremental_load(spark, markets.market_messages(spark, tables_dir), collection)
-    return spark.read.parquet(f"{collection}/runs").select(*INCREMENTAL_COLUMNS)
+    return incremental_documents(spark, collection)
+
+
+def incremental_documents(spark: SparkSession, collection: str) -> DataFrame:
+    """All documents of an incrementally loaded collection; none before its first message."""
+    runs = f"{collection}/runs"
+    if not path_exists(spark, runs):
+        nothing = spark.createDataFrame([], TOPIC_MESSAGE_SCHEMA)
+        return decode_markets(nothing, keep=["partition", "offset"]).select(*INCREMENTAL_COLUMNS)
+    return spark.read.parquet(runs).select(*INCREMENTAL_COLUMNS)
 
 
 HISTORY_COLUMNS = [
@@ -151,8 +160,11 @@ def export_history(snapshot_rows: DataFrame, folder: str) -> None:
 
 def market_history_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "exports/market_history")
-    export_history(markets.snapshot_rows(spark, tables_dir), folder)
-    written = spark.read.parquet(folder)
+    rows = markets.snapshot_rows(spark, tables_dir)
+    export_history(rows, folder)
+    # The schema is given, since a folder without any snapshot has none to infer.
+    schema = rows.select(*MARKET_DOCUMENT_FIELDS).schema.add("snapshot_date", "date")
+    written = spark.read.schema(schema).parquet(folder)
     return written.select(F.col("snapshot_date").cast("date").alias("snapshot_date"), *HISTORY_COLUMNS[1:])
 
 
@@ -201,7 +213,8 @@ def market_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = quality.validate_messages(markets.market_messages(spark, tables_dir))
     folder = new_work_dir(spark, "collections/markets_validated")
     split_validated(checked, folder)
-    quarantine = spark.read.parquet(f"{folder}/outcome=quarantine")
+    schema = checked.drop("timestamp").schema.add("outcome", "string")
+    quarantine = spark.read.schema(schema).parquet(folder).where("outcome = 'quarantine'")
     return quarantine.select("partition", "offset", "gecko_id", "reasons").dropDuplicates(["partition", "offset"])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlane.operators import daily, quality, sketches, snapshots
-from marketlane.operators.decode import decode_catalog, decode_markets, decoded_market_messages
+from marketlane.operators.decode import decode_catalog, decode_market_wire, decode_markets, decoded_market_messages
 from marketlane.sources.tables import read_table
 
 MARKET_MESSAGES = "market_messages"
@@ -18,8 +18,8 @@ CATALOG_MESSAGES = "catalog_messages"
 
 
 def market_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed markets topic, spread over the cores when it has few splits."""
-    return read_table(spark, tables_dir, MARKET_MESSAGES, spread=True)
+    """The landed markets topic."""
+    return read_table(spark, tables_dir, MARKET_MESSAGES)
 
 
 def decoded_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def decoded_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded_market_messages(market_messages(spark, tables_dir))
 
 
+def message_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coin id and arrival time of every message; no other field is parsed."""
+    return decode_market_wire(market_messages(spark, tables_dir), keep=["timestamp"], fields=["gecko_id"])
+
+
 def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_rows(decoded_markets(spark, tables_dir))
 
@@ -94,7 +99,7 @@ def top_movers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_coins_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_coins_daily(decoded_markets(spark, tables_dir))
+    return sketches.approx_distinct_coins_daily(message_coins(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +107,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heavy_hitter_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.heavy_hitter_coins(decoded_markets(spark, tables_dir))
+    return sketches.heavy_hitter_coins(message_coins(spark, tables_dir))
 
 
 def market_validate(spark: SparkSession, tables_dir: str) -> DataFrame:

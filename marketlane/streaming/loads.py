@@ -161,9 +161,8 @@ def hourly_stream(messages: DataFrame, watermark: str = "2 hours") -> DataFrame:
 
 
 def _topic(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return topic_stream(
-        spark, table, fmt=PARQUET, path=tables_dir, file_name=f"{table}.parquet", options={"maxFilesPerTrigger": "1"}
-    )
+    """A landed topic as a stream: `<table>.parquet` as one file or a folder of them, or `<table>/`."""
+    return topic_stream(spark, table, fmt=PARQUET, path=f"{tables_dir}/{{{table}.parquet,{table}}}")
 
 
 def _run_append(spark: SparkSession, stream: DataFrame, purpose: str) -> str:
