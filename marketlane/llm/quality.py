@@ -75,7 +75,7 @@ def thresholds(measured: DataFrame, group_columns: tuple[str, ...], reach: float
         )
         found = merged.select(
             *(F.col(k).alias(f"{level}{k}") for k in keys),
-            F.when((F.col("n") >= least_rows) | F.lit(depth == 0), _upper_fences(reach)).alias(level),
+            F.when(F.col("n") >= (least_rows if depth else 1), _upper_fences(reach)).alias(level),
         )
         same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"{level}{k}")) for k in keys), F.lit(True))
         # The table without keys has one row.
