@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlane.operators import catalog as ops
-from marketlane.operators import snapshots
+from marketlane.operators import lookalikes, snapshots
 from marketlane.plans.markets import CATALOG_MESSAGES, decoded_markets
 from marketlane.sources.tables import read_table
 from marketlane.storage import shared_root
@@ -35,6 +35,21 @@ def chain_coin_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.chain_coin_counts(catalog_latest(spark, tables_dir))
 
 
+def chain_market_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    latest_market = snapshots.latest_market_per_coin(decoded_markets(spark, tables_dir))
+    return ops.chain_market_totals(catalog_latest(spark, tables_dir), latest_market)
+
+
+def lookalike_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_root(spark)
+    return lookalikes.lookalike_coins(catalog_latest(spark, tables_dir))
+
+
+def market_catalog_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = snapshots.market_snapshots(decoded_markets(spark, tables_dir))
+    return ops.market_catalog_asof(rows, catalog_history(spark, tables_dir))
+
+
 def shared_contract_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.shared_contract_addresses(catalog_latest(spark, tables_dir))
 

@@ -55,9 +55,13 @@ def bulk_download(spark: SparkSession, tables_dir: str, timeout: float = 10.0) -
 API_HEADERS = {"Accept": "application/json"}
 
 
-def http_fetch(spark: SparkSession, tables_dir: str, timeout: float = 10.0) -> DataFrame:
-    """Fetch again every request URL of the landed responses."""
+def http_fetch(spark: SparkSession, tables_dir: str, timeout: float = 10.0, attempts: int = 2) -> DataFrame:
+    """Fetch again every request URL of the landed responses.
+
+    The answers are written once and read back, so that using them twice
+    sends no request twice.
+    """
     requests = read_table(spark, tables_dir, "api_responses").select("request_id", "url")
-    return http.http_fetch(requests, headers=API_HEADERS, timeout=timeout).withColumn(
-        "body_bytes", F.length("body")
-    )
+    folder = new_work_dir(spark, "responses")
+    http.http_fetch(requests, headers=API_HEADERS, timeout=timeout, attempts=attempts, pause=0.1).write.parquet(folder)
+    return spark.read.parquet(folder).withColumn("body_bytes", F.length("body"))

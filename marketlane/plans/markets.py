@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlane.operators import daily, quality, sketches, snapshots
+from marketlane.operators import daily, quality, series, sketches, snapshots
 from marketlane.operators.decode import decode_catalog, decode_market_wire, decode_markets, decoded_market_messages
 from marketlane.sources.tables import read_table
+from marketlane.storage import shared_root
 
 MARKET_MESSAGES = "market_messages"
 CATALOG_MESSAGES = "catalog_messages"
@@ -82,6 +83,15 @@ def coin_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.coin_volatility(daily_returns(spark, tables_dir))
 
 
+def hourly_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.hourly_prices(snapshot_rows(spark, tables_dir))
+
+
+def market_index_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_root(spark)
+    return series.market_index_daily(snapshot_rows(spark, tables_dir))
+
+
 def observed_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.observed_extremes(snapshot_rows(spark, tables_dir))
 

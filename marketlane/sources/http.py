@@ -45,7 +45,14 @@ def urllib_transport(method: str, url: str, headers: dict, timeout: float):
         return err.code, err
 
 
-def _fetch_partition(headers: dict, timeout: float, min_interval: float, transport: Transport | None):
+def _worth_retrying(status: int | None) -> bool:
+    """No answer, a rate limit or a server fault may pass; other answers stay."""
+    return status is None or status == 429 or status >= 500
+
+
+def _fetch_partition(
+    headers: dict, timeout: float, min_interval: float, attempts: int, pause: float, transport: Transport | None
+):
     send = transport or urllib_transport
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,16 +60,19 @@ def _fetch_partition(headers: dict, timeout: float, min_interval: float, transpo
         for pdf in batches:
             rows = []
             for request_id, url in zip(pdf["request_id"], pdf["url"]):
-                wait = last + min_interval - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
-                last = time.monotonic()
-                status, body, error = None, None, None
-                try:
-                    status, stream = send("GET", url, headers, timeout)
-                    body = stream.read()
-                except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"
+                for attempt in range(attempts):
+                    wait = last + max(min_interval, pause * 2 ** (attempt - 1) if attempt else 0.0) - time.monotonic()
+                    if wait > 0:
+                        time.sleep(wait)
+                    last = time.monotonic()
+                    status, body, error = None, None, None
+                    try:
+                        status, stream = send("GET", url, headers, timeout)
+                        body = stream.read()
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                    if error is None and not _worth_retrying(status):
+                        break
                 rows.append((request_id, url, status, body, error, datetime.now(timezone.utc)))
             yield pd.DataFrame(rows, columns=["request_id", "url", "status", "body", "error", "fetched_at"])
 
@@ -76,18 +86,22 @@ def http_fetch(
     partitions: int | None = None,
     timeout: float = 30.0,
     min_interval: float = 0.0,
+    attempts: int = 3,
+    pause: float = 1.0,
     transport: Transport | None = None,
 ) -> DataFrame:
     """GET every (request_id, url) row with fixed headers.
 
     Returns (request_id, url, status, body, error, fetched_at): status is NULL
-    when no answer came and `error` says why. `partitions` bounds how many
-    tasks call the API at once; `min_interval` spaces requests within a task.
+    when no answer came and `error` says why. Requests are spread over
+    `partitions` tasks (one per core unless given), which bounds how many call
+    the API at once; `min_interval` spaces requests within a task. A request
+    without an answer, or answered by 429 or a server fault, is sent up to
+    `attempts` times, after `pause` seconds that double each time.
     """
     rows = requests.select(F.col("request_id").cast("bigint"), "url")
-    if partitions is not None:
-        rows = rows.repartition(partitions, "request_id")
-    fn = _fetch_partition(dict(headers or {}), timeout, min_interval, transport)
+    rows = rows.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism, "request_id")
+    fn = _fetch_partition(dict(headers or {}), timeout, min_interval, attempts, pause, transport)
     return rows.mapInPandas(fn, RESPONSE_SCHEMA)
 
 
