@@ -82,32 +82,19 @@ def upsert_quarantine(documents: DataFrame, decoded_messages: DataFrame) -> Data
     return docs.unionByName(msgs)
 
 
-def atl_repair(documents: DataFrame) -> DataFrame:
-    """The true all-time low recovered from price and the percentage above it.
+def repaired_documents(documents: DataFrame) -> DataFrame:
+    """The collection with the true all-time low in `atl`, where it can be recovered.
 
     atl = price / (1 + atl_change_percentage / 100); NULL when an input is
     NULL or NaN, the price is not positive or the divisor is not positive.
+    Adds `atl_stored`, the value found, and `atl_repaired`, the recovered one.
     """
     price = F.col("current_price")
     pct = F.col("atl_change_percentage")
     divisor = F.lit(1.0) + pct / F.lit(100.0)
-    usable = (
-        price.isNotNull() & pct.isNotNull() & ~F.isnan(price) & ~F.isnan(pct) & (price > 0) & (divisor > 0)
-    )
-    return documents.select(
-        "_id",
-        "gecko_id",
-        "last_updated",
-        F.col("atl").alias("atl_stored"),
-        F.when(F.coalesce(usable, F.lit(False)), price / divisor).alias("atl_repaired"),
-    )
-
-
-def repaired_documents(documents: DataFrame) -> DataFrame:
-    """The collection with `atl` replaced by the repaired value where one exists."""
-    fixed = atl_repair(documents).select("_id", "atl_repaired")
-    joined = documents.join(fixed, "_id", "left")
-    return joined.withColumn("atl", F.coalesce(F.col("atl_repaired"), F.col("atl"))).drop("atl_repaired")
+    usable = ~F.isnan(price) & ~F.isnan(pct) & (price > 0) & (divisor > 0)
+    repaired = documents.withColumns({"atl_stored": F.col("atl"), "atl_repaired": F.when(usable, price / divisor)})
+    return repaired.withColumn("atl", F.coalesce("atl_repaired", "atl"))
 
 
 # Timestamp text of a replayed message: ISO UTC with milliseconds and Z.

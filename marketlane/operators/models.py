@@ -66,11 +66,12 @@ def volume_anomalies(snapshots: DataFrame, threshold: float = 3.5) -> DataFrame:
 
     The model per coin is the median and median absolute deviation of
     log10(volume), both approximate quantiles merged map-side; a snapshot's
-    robust z-score is its distance from the median in scaled MADs.
+    robust z-score is its distance from the median in scaled MADs. The narrow
+    rows are checkpointed, since they are read three times.
     """
     vol = F.col("total_volume").cast("double")
     usable = snapshots.where(vol.isNotNull() & ~F.isnan(vol) & (vol > 0) & (vol != F.lit(float("inf"))))
-    logged = usable.select("gecko_id", "last_updated", "total_volume", F.log10(vol).alias("_lv"))
+    logged = usable.select("gecko_id", "last_updated", "total_volume", F.log10(vol).alias("_lv")).checkpoint()
     centre = logged.groupBy("gecko_id").agg(
         F.percentile_approx("_lv", 0.5, 10000).alias("_median"), F.count(F.lit(1)).alias("n_snapshots")
     )

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlane.functions import utc_date
 from marketlane.operators import catalog as ops
 from marketlane.operators import lookalikes, snapshots
+from marketlane.plans.loads import commit_rename, folder_names
 from marketlane.plans.markets import CATALOG_MESSAGES, decoded_markets
+from marketlane.schemas import TOPIC_MESSAGE_SCHEMA
 from marketlane.sources.tables import read_table
-from marketlane.storage import shared_root
+from marketlane.storage import new_work_dir, shared_root
 
 
 def catalog_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,7 +23,41 @@ def catalog_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.catalog_history(catalog_messages(spark, tables_dir))
+    """Merge all crawls into a fresh history table and return it."""
+    table = new_work_dir(spark, "catalog-history")
+    merge_history(spark, catalog_messages(spark, tables_dir), table)
+    return read_history(spark, table)
+
+
+def merge_history(spark: SparkSession, messages: DataFrame, table: str) -> None:
+    """Add the crawl days that a stored history lacks, closing versions that ended.
+
+    Each merge writes the whole history as `through=<last crawl day>` and
+    publishes it with one rename; without later crawl days nothing is written.
+    """
+    last = messages.select(F.max(utc_date("timestamp"))).first()[0]
+    through = _covered(spark, table)
+    if last is None or through is not None and last <= through:
+        return
+    merged = ops.catalog_history(messages)
+    if through is not None:
+        merged = ops.extended_history(read_history(spark, table), through, messages)
+    staging = f"{table}/_staging/{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    commit_rename(spark, staging, f"{table}/through={last}")
+
+
+def _covered(spark: SparkSession, table: str) -> date | None:
+    """The last crawl day of a stored history; None before the first merge."""
+    names = (n.removeprefix("through=") for n in folder_names(spark, table) if n.startswith("through="))
+    return max(map(date.fromisoformat, names), default=None)
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    through = _covered(spark, table)
+    if through is None:
+        return ops.catalog_history(spark.createDataFrame([], TOPIC_MESSAGE_SCHEMA))
+    return spark.read.parquet(f"{table}/through={through}")
 
 
 def catalog_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +88,7 @@ def lookalike_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_catalog_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = snapshots.market_snapshots(decoded_markets(spark, tables_dir))
-    return ops.market_catalog_asof(rows, catalog_history(spark, tables_dir))
+    return ops.market_catalog_asof(rows, ops.catalog_history(catalog_messages(spark, tables_dir)))
 
 
 def shared_contract_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def commit_rename(spark: SparkSession, src: str, dst: str) -> None:
     """Atomically publish a fully written folder under its final name."""
     fs, source = _fs(spark, src)
@@ -68,11 +74,11 @@ INCREMENTAL_COLUMNS = ["partition", "offset", *MARKET_DOCUMENT_FIELDS]
 def incremental_load(spark: SparkSession, messages: DataFrame, collection: str) -> int:
     """Append to `collection` only the messages it does not hold yet.
 
-    A message is its (partition, offset); copies count once. The collection
-    itself is the ledger of loaded offsets per partition. Each run writes its
-    rows to a staging folder and publishes them with one rename, so a failed
-    run publishes nothing and its retry adds no duplicates. Returns the number
-    of new messages.
+    A message is its (partition, offset); copies count once. Each run writes
+    its rows, and the offsets loaded per partition beside them, to a staging
+    folder and publishes both with one rename, so a failed run publishes
+    nothing and its retry adds no duplicates. Returns the number of new
+    messages.
     """
     fresh = messages.dropDuplicates(["partition", "offset"])
     runs = f"{collection}/runs"
@@ -83,19 +89,23 @@ def incremental_load(spark: SparkSession, messages: DataFrame, collection: str)
     run_id = uuid.uuid4().hex
     staging = f"{collection}/_staging/{run_id}"
     rows.write.parquet(staging)
-    added = spark.read.parquet(staging).count()
+    # Readers of the collection skip names that begin with an underscore.
+    per_partition = spark.read.parquet(staging).groupBy("partition")
+    per_partition.agg(F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("n")).write.parquet(f"{staging}/_offsets")
+    added = spark.read.parquet(f"{staging}/_offsets").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     if added:
         commit_rename(spark, staging, f"{runs}/run={run_id}")
     return added
 
 
 def loaded_offsets(spark: SparkSession, collection: str) -> dict[int, int]:
-    """Largest loaded offset of each topic partition, read from the collection
+    """Largest loaded offset of each topic partition, from what the runs recorded
     (one row per topic partition reaches the driver)."""
     runs = f"{collection}/runs"
     if not path_exists(spark, runs):
         return {}
-    per_partition = spark.read.parquet(runs).groupBy("partition").agg(F.max("offset").alias("o")).collect()
+    recorded = spark.read.parquet(f"{runs}/*/_offsets")
+    per_partition = recorded.groupBy("partition").agg(F.max("last_offset").alias("o")).collect()
     return {int(r["partition"]): int(r["o"]) for r in per_partition}
 
 
@@ -192,11 +202,10 @@ def market_documents_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def atl_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repaired all-time lows, written back into a new version of the collection."""
-    stored = market_documents(spark, tables_dir)
+    """Write a new version of the collection with repaired all-time lows, and return them from it."""
     folder = new_work_dir(spark, "collections/markets_atl_repaired")
-    docs.repaired_documents(stored).write.parquet(folder)
-    return docs.atl_repair(stored)
+    docs.repaired_documents(market_documents(spark, tables_dir)).write.parquet(folder)
+    return spark.read.parquet(folder).select("_id", "gecko_id", "last_updated", "atl_stored", "atl_repaired")
 
 
 def republish_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from marketlane.storage import shared_root
 def coin_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means clusters of coins by volatility, turnover, size and drawdown."""
     shared_root(spark)
-    snaps = snapshot_rows(spark, tables_dir)
+    # Read for prices and for turnover: decode the topic once for both.
+    columns = ["gecko_id", "last_updated", "current_price", "circulating_movement"]
+    snaps = snapshot_rows(spark, tables_dir).select(columns).checkpoint()
     volatility = daily.coin_volatility(daily.daily_returns(daily.daily_ohlc(snaps)))
     turnover = daily.coin_turnover(snaps)
     latest = latest_rows(decoded_markets(spark, tables_dir))
@@ -23,6 +25,7 @@ def coin_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each snapshot's volume scored against its coin's usual volume."""
+    shared_root(spark)
     return models.volume_anomalies(snapshot_rows(spark, tables_dir))
 
 

@@ -8,16 +8,18 @@ task or a second action from calling the API again.
 
 from __future__ import annotations
 
-import os
+import posixpath
 import sys
 import time
 import urllib.error
 import urllib.request
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSE_SCHEMA = "request_id bigint, url string, status int, body binary, error string, fetched_at timestamp"
 DOWNLOAD_SCHEMA = (
-    "file_id string, dest_path string, action string, status int, n_bytes bigint, outcome string, error string"
+    "file_id string, dest_path string, action string, status int, n_bytes bigint, outcome string, error string, "
+    "n_members int"
 )
 CHUNK_BYTES = 32_768
 
@@ -105,47 +108,68 @@ def http_fetch(
     return rows.mapInPandas(fn, RESPONSE_SCHEMA)
 
 
-def _download_partition(url_template: str, dest_root: str | None, timeout: float, transport: Transport | None):
+def _unpack(storage: fs.FileSystem, archive: str, folder: str) -> int:
+    """Write the members of a zip archive as `<folder>/<position>`, and return how many.
+
+    Member names are data: they are listed in `<folder>/names.txt`, one a line
+    with line breaks escaped, and never used as paths.
+    """
+    names = []
+    with storage.open_input_file(archive) as file, zipfile.ZipFile(file) as zipped:
+        storage.create_dir(folder, recursive=True)
+        for info in zipped.infolist():
+            if info.is_dir():
+                continue
+            with zipped.open(info) as member, storage.open_output_stream(f"{folder}/{len(names)}") as out:
+                for chunk in iter(lambda: member.read(CHUNK_BYTES), b""):
+                    out.write(chunk)
+            names.append(info.filename.encode("unicode_escape").decode())
+    with storage.open_output_stream(f"{folder}/names.txt") as out:
+        out.write("".join(f"{name}\n" for name in names).encode())
+    return len(names)
+
+
+def _download_partition(url_template: str, dest_root: str, timeout: float, transport: Transport | None):
     send = transport or urllib_transport
 
-    def target(dest_path: str) -> str:
-        if dest_root is None:
-            return dest_path
-        return os.path.join(dest_root, dest_path.lstrip("/"))
+    def present(storage: fs.FileSystem, path: str) -> bool:
+        return storage.get_file_info(path).type != fs.FileType.NotFound
 
-    def one(file_id: str, dest_path: str, action: str):
-        dest = target(dest_path)
-        if action == "skip" or (action == "download" and os.path.exists(dest)):
-            return None, None, "skipped", None
-        os.makedirs(os.path.dirname(dest) or ".", exist_ok=True)
+    def one(storage: fs.FileSystem, dest: str, file_id: str, action: str, unzip: bool):
+        if action == "skip" or (action == "download" and present(storage, dest)):
+            return None, None, "skipped", None, None
         part = f"{dest}.part-{uuid.uuid4().hex}"
-        status = None
+        status = size = members = None
         try:
             status, stream = send("GET", url_template.format(file_id=file_id), {}, timeout)
             if status is None or not 200 <= status <= 299:
-                return status, None, "failed", f"HTTP {status}"
+                return status, None, "failed", f"HTTP {status}", None
+            storage.create_dir(posixpath.dirname(dest), recursive=True)
             size = 0
-            with open(part, "wb") as fh:
+            with storage.open_output_stream(part) as out:
                 for chunk in iter(lambda: stream.read(CHUNK_BYTES), b""):
-                    fh.write(chunk)
+                    out.write(chunk)
                     size += len(chunk)
-            os.replace(part, dest)
-            return status, size, "written", None
+            storage.move(part, dest)
+        except Exception as exc:
+            if present(storage, part):
+                storage.delete_file(part)
+            return status, None, "failed", f"{type(exc).__name__}: {exc}", None
+        try:
+            members = _unpack(storage, dest, f"{dest}.members") if unzip else None
         except Exception as exc:
-            return status, None, "failed", f"{type(exc).__name__}: {exc}"
-        finally:
-            if os.path.exists(part):
-                os.remove(part)
+            return status, size, "written", f"not unzipped: {type(exc).__name__}: {exc}", None
+        return status, size, "written", None, members
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, base = fs.FileSystem.from_uri(dest_root)
         for pdf in batches:
             rows = []
-            for file_id, dest_path, action in zip(pdf["file_id"], pdf["dest_path"], pdf["action"]):
-                status, size, outcome, error = one(file_id, dest_path, action)
-                rows.append((file_id, dest_path, action, status, size, outcome, error))
-            yield pd.DataFrame(
-                rows, columns=["file_id", "dest_path", "action", "status", "n_bytes", "outcome", "error"]
-            )
+            for file_id, dest_path, action, unzip in pdf.itertuples(index=False):
+                dest = posixpath.join(base, dest_path.lstrip("/"))
+                rows.append((file_id, dest_path, action, *one(storage, dest, file_id, action, bool(unzip))))
+            names = ["file_id", "dest_path", "action", "status", "n_bytes", "outcome", "error", "n_members"]
+            yield pd.DataFrame(rows, columns=names)
 
     return run
 
@@ -154,7 +178,7 @@ def bulk_download(
     plan: DataFrame,
     *,
     url_template: str,
-    dest_root: str | None = None,
+    dest_root: str,
     partitions: int | None = None,
     timeout: float = 60.0,
     transport: Transport | None = None,
@@ -162,12 +186,15 @@ def bulk_download(
     """Download every planned file in chunks to shared storage.
 
     `plan` has (file_id, dest_path, action) with action download, replace or
-    skip. Each file streams into a temporary name beside its destination and
+    skip, and may have `unzip`. Destinations lie below `dest_root`, an absolute
+    path or a URI of any file system that pyarrow knows. Each file streams into a temporary name beside its destination and
     is renamed only on success, so a failure leaves no partial file. A task
     checks the destination again before writing, since a listing can miss
-    empty files. `dest_root` re-roots absolute destinations under a folder.
+    empty files. With `unzip`, the members of a downloaded archive are written
+    beside it (see `_unpack`) and counted in `n_members`.
     """
-    rows = plan.select("file_id", "dest_path", "action")
+    unzip = F.coalesce("unzip", F.lit(False)) if "unzip" in plan.columns else F.lit(False)
+    rows = plan.select("file_id", "dest_path", "action", unzip.alias("unzip"))
     # Requests to one destination share a task, so they never race on it.
     rows = rows.repartition(partitions, "dest_path") if partitions else rows.repartition("dest_path")
     fn = _download_partition(url_template, dest_root, timeout, transport)

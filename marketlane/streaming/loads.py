@@ -141,10 +141,11 @@ def hourly_stream(messages: DataFrame, watermark: str = "2 hours") -> DataFrame:
     """Hourly message count and peak volume per coin by snapshot time.
 
     Messages whose snapshot time is older than the watermark when they arrive
-    are dropped; a window is emitted once the watermark passes its end.
+    are dropped. So are those dated over an hour after their own arrival: a
+    wrong clock must not move the watermark past all later messages.
     """
-    decoded = decode_markets(messages).where(
-        F.col("gecko_id").isNotNull() & F.col("last_updated").isNotNull()
+    decoded = decode_markets(messages, keep=["timestamp"]).where(
+        F.col("gecko_id").isNotNull() & (F.col("last_updated") <= F.col("timestamp") + F.expr("interval 1 hour"))
     )
     agg = (
         decoded.withWatermark("last_updated", watermark)
@@ -190,9 +191,27 @@ def market_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly per-coin counts from the markets topic read as a stream."""
-    sink = _run_append(spark, hourly_stream(_topic(spark, tables_dir, "market_messages")), "streams/markets_hourly")
-    return spark.read.parquet(sink)
+    """Hourly per-coin counts from the markets topic read as a stream.
+
+    Each micro-batch writes the windows that it changed, so the windows still
+    open at the end are there too; the latest batch of a window counts.
+    """
+    work = new_work_dir(spark, "streams/markets_hourly")
+    counts = hourly_stream(_topic(spark, tables_dir, "market_messages"))
+    schema = counts.schema.add("batch", "integer")
+    # A topic without messages has no batch; the job still returns an empty table.
+    spark.createDataFrame([], schema).write.parquet(f"{work}/changes/none")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{work}/changes/{batch_id}")
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
+    run_to_end(writer.foreachBatch(write).trigger(availableNow=True).start())
+    changes = spark.read.schema(schema).parquet(f"{work}/changes/*")
+    latest = F.max_by(F.struct("n_messages", "peak_volume"), "batch").alias("_l")
+    return changes.groupBy("window_start", "window_end", "gecko_id").agg(latest).select(
+        "window_start", "window_end", "gecko_id", "_l.*"
+    )
 
 
 def coin_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 
 import pytest
 
@@ -164,3 +165,14 @@ def test_catalog_against_markets(spark, case):
         g["last_seen"] = max(g["last_seen"], r["timestamp"])
     check(missing, keyed(catalog.markets_without_catalog(spark, folder), ["gecko_id"]),
           ["n_messages", "first_seen", "last_seen"])
+
+
+def test_history_merged_crawl_by_crawl_equals_one_merge(spark, case, scratch_dir):
+    folder, _ = case
+    messages = catalog.catalog_messages(spark, folder)
+    table = os.path.join(scratch_dir, f"history-{uuid.uuid4().hex}")
+    for month in (3, 4, 4, 5, 12):
+        catalog.merge_history(spark, messages.where(f"timestamp < timestamp'2026-{month:02}-15 00:00:00Z'"), table)
+    columns = ["valid_to", "symbol", "name", "platforms"]
+    key = ["gecko_id", "valid_from"]
+    check(keyed(catalog.catalog_history(spark, folder), key), keyed(catalog.read_history(spark, table), key), columns)

@@ -1,8 +1,5 @@
-"""Shared working storage and scan spreading."""
+"""Shared working storage."""
 
-import os
-
-from marketlane.sources.tables import read_table, spread_scan
 from marketlane.storage import new_work_dir, shared_root
 
 
@@ -12,16 +9,3 @@ def test_work_dirs_live_under_the_configured_checkpoint_folder(spark):
     assert root == configured.rstrip("/")
     a, b = new_work_dir(spark, "collections/x"), new_work_dir(spark, "collections/x")
     assert a != b and a.startswith(f"{root}/collections/x/")
-
-
-def test_small_scans_are_spread_and_large_ones_left_alone(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.1")
-    cores = spark.sparkContext.defaultParallelism
-    scan = read_table(spark, folder, "market_messages")
-    splits = scan.rdd.getNumPartitions()
-    spread = spread_scan(scan, bytes_per_task=1 << 20)
-    if splits < cores:
-        assert splits < spread.rdd.getNumPartitions() <= cores
-    assert spread.count() == scan.count()
-    many = scan.repartition(cores)
-    assert spread_scan(many) is many

@@ -5,6 +5,7 @@ import io
 import os
 import sys
 import uuid
+import zipfile
 
 import pytest
 from pyspark import cloudpickle
@@ -34,6 +35,12 @@ def fake_transport(method, url, headers, timeout):
                 return data
 
         return 200, Broken(b"partial bytes")
+    if "zipped" in url:
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as zf:
+            zf.writestr("../../etc/outside", "a")
+            zf.writestr("prices.csv", "b" * 100_000)
+        return 200, FakeResponse(archive.getvalue())
     return 200, FakeResponse(f"body of {url}".encode())
 
 
@@ -93,3 +100,30 @@ def test_bulk_download_skips_replaces_and_leaves_no_partial_file(spark, dest_roo
         assert out[failed].outcome == "failed"
     names = os.listdir(os.path.join(dest_root, "landing"))
     assert sorted(names) == ["kept.zip", "new.zip", "replaced.zip"]
+
+
+def test_bulk_download_to_a_uri_unpacks_archives_by_position(spark, dest_root):
+    plan = spark.createDataFrame(
+        [("zipped", "/a/history.zip", "download", True), ("page", "/a/page.zip", "download", True)],
+        "file_id string, dest_path string, action string, unzip boolean",
+    )
+    done = http.bulk_download(plan, url_template="https://x.test/{file_id}", dest_root=f"file:{dest_root}", transport=fake_transport)
+    out = {r.file_id: r for r in done.collect()}
+    assert out["zipped"].outcome == "written" and out["zipped"].n_members == 2
+    assert out["page"].outcome == "written" and "not unzipped" in out["page"].error
+    folder = os.path.join(dest_root, "a", "history.zip.members")
+    assert sorted(os.listdir(folder)) == ["0", "1", "names.txt"]
+    with open(os.path.join(folder, "names.txt")) as fh:
+        assert fh.read() == "../../etc/outside\nprices.csv\n"
+    assert os.path.getsize(os.path.join(folder, "1")) == 100_000
+
+
+def test_http_fetch_tries_again_after_a_passing_fault(spark):
+    tries = []
+
+    def flaky(method, url, headers, timeout):
+        tries.append(url)
+        return (503, FakeResponse(b"busy")) if len(tries) < 3 else (200, FakeResponse(b"ok"))
+
+    requests = spark.createDataFrame([(1, "https://api.example.test/x")], "request_id long, url string")
+    assert [r.status for r in http.http_fetch(requests, transport=flaky, partitions=1, pause=0.0).collect()] == [200]
