@@ -147,7 +147,9 @@ def plan_sequences(counts: dict[int, int], capacity: int, most_steps: int = 10_0
     available = sum(1 << length for length, n in counts.items() if n)  # bit i: a document of length i is left
     branches = [_fillings(left, available, capacity)] if total else []
     while branches and fewest > least and steps < most_steps:
-        filling = next(branches[-1], None)
+        # Waste that a solution better than the incumbent can still have; negative once a better one was found below.
+        spare = (fewest - 1) * capacity - total - waste
+        filling = next(branches[-1], None) if spare >= 0 else None
         if filling is None:
             branches.pop()
             if path:
@@ -158,20 +160,18 @@ def plan_sequences(counts: dict[int, int], capacity: int, most_steps: int = 10_0
                 waste -= (capacity - sum(undone)) * times
             continue
         steps += 1
-        need = Counter(filling)
-        times = min(left[length] // n for length, n in need.items())
-        added = (capacity - sum(filling)) * times
-        if total + waste + added > (fewest - 1) * capacity:
+        unused = capacity - sum(filling)
+        times = min(left[length] // n for length, n in Counter(filling).items())
+        if unused * times > spare:
             # Fewer equal sequences may still fit into the waste that is left.
-            times = ((fewest - 1) * capacity - total - waste) // (capacity - sum(filling))
+            times = spare // unused
             if not times:
                 continue
-            added = (capacity - sum(filling)) * times
         for length in filling:
             left[length] -= times
             if not left[length]:
                 available ^= 1 << length
-        waste += added
+        waste += unused * times
         path.append((filling, times))
         if available:
             branches.append(_fillings(left, available, capacity))
