@@ -9,9 +9,10 @@ up its place by its row number.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 from zlib import crc32
 
 import numpy as np
@@ -132,12 +133,13 @@ def plan_sequences(counts: dict[int, int], capacity: int, most_steps: int = 10_0
     """Bin completion: fill sequences around the largest document left.
 
     The best-fit solution is the first incumbent. The search then fills the
-    space beside the largest document with undominated fillings, least waste
-    first, and gives up a branch once its waste rules out a better solution
-    than the incumbent. A filling is used for as many equal sequences as the
-    counts allow, so the work depends on the number of lengths, not of
-    documents. Ends when the incumbent meets the lower bound, and otherwise
-    after `most_steps` fillings with the best solution found.
+    space beside the largest document in every possible way, least waste
+    first, and gives up a branch once its waste rules out a better
+    solution than the incumbent. A filling is first used for as many equal
+    sequences as the counts allow, then for fewer, so a first solution takes
+    steps in proportion to the number of lengths, not of documents. The
+    solution is optimal if the search ends by itself or meets the lower bound;
+    after `most_steps` fillings it is the best one found.
     """
     total = sum(length * n for length, n in counts.items())
     least = max(-(-total // capacity), sum(n for length, n in counts.items() if 2 * length > capacity))
@@ -146,10 +148,12 @@ def plan_sequences(counts: dict[int, int], capacity: int, most_steps: int = 10_0
     left, path, waste, steps = Counter(counts), [], 0, 0
     available = sum(1 << length for length, n in counts.items() if n)  # bit i: a document of length i is left
     branches = [_fillings(left, available, capacity)] if total else []
+    fewer = None  # the filling just taken back, to be used for one sequence less
     while branches and fewest > least and steps < most_steps:
         # Waste that a solution better than the incumbent can still have; negative once a better one was found below.
         spare = (fewest - 1) * capacity - total - waste
-        filling = next(branches[-1], None) if spare >= 0 else None
+        filling, times = fewer or (next(branches[-1], None) if spare >= 0 else None, 0)
+        fewer = None
         if filling is None:
             branches.pop()
             if path:
@@ -158,14 +162,16 @@ def plan_sequences(counts: dict[int, int], capacity: int, most_steps: int = 10_0
                     left[length] += times
                     available |= 1 << length
                 waste -= (capacity - sum(undone)) * times
+                fewer = (undone, times - 1) if times > 1 else None
             continue
         steps += 1
         unused = capacity - sum(filling)
-        times = min(left[length] // n for length, n in Counter(filling).items())
+        times = times or min(left[length] // n for length, n in Counter(filling).items())
         if unused * times > spare:
             # Fewer equal sequences may still fit into the waste that is left.
-            times = spare // unused
+            times = spare // unused if spare > 0 and unused else 0
             if not times:
+                branches[-1] = iter(())  # the fillings that follow waste no less
                 continue
         for length in filling:
             left[length] -= times
@@ -200,47 +206,42 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return plan
 
 
-def _fillings(
-    left: Counter, available: int, capacity: int, width: int = 5, tries: int = 60
-) -> Iterator[tuple[int, ...]]:
-    """Fillings around the largest length left, least waste first.
+def _fillings(left: Counter, available: int, capacity: int) -> Iterator[tuple[int, ...]]:
+    """All fillings around the largest length left, least waste first."""
+    # Most searches need one filling here, so the tables behind it are not kept for the others.
+    yield from islice(_all_fillings(left, available, capacity), 1)
+    yield from islice(_all_fillings(left, available, capacity), 1, None)
 
-    None leaves room for a further document, and none is dominated by
-    another, whose documents could hold all of its own.
-    """
+
+def _all_fillings(left: Counter, available: int, capacity: int) -> Iterator[tuple[int, ...]]:
     largest = available.bit_length() - 1
-    found: list[tuple[int, tuple[int, ...]]] = []
-    budget = tries
-
-    def fill(chosen: tuple[int, ...], space: int, most: int) -> bool:
-        """Try documents from the largest that fits; true ends the search."""
-        nonlocal budget
-        length = (available & ((2 << min(space, most)) - 1)).bit_length() - 1
-        maximal = True
-        while length > 0:
-            if chosen.count(length) < left[length]:
-                maximal = False
-                budget -= 1
-                if fill((*chosen, length), space - length, length) or budget < 0:
-                    return True
-            length = (available & ((1 << length) - 1)).bit_length() - 1
-        if maximal and not any(_dominates(other, chosen) for _, other in found):
-            found.append((space, chosen))
-            return not space
-        return False
-
-    fill((largest,), capacity - largest, largest)
-    yield from (chosen for _, chosen in sorted(found, key=lambda f: f[0])[:width])
-
-
-def _dominates(one: tuple[int, ...], other: tuple[int, ...]) -> bool:
-    """Whether the documents of `other` fit into spaces of the size of those of `one`."""
-    spaces = list(one[1:])
-    for length in other[1:]:
-        fitting = [s for s in spaces if s >= length]
-        if not fitting:
-            return False
-        tight = min(fitting)
-        spaces.remove(tight)
-        spaces.append(tight - length)
-    return True
+    space = capacity - largest
+    sizes = [s for s in range(1, min(space, largest) + 1) if left.get(s)]
+    copies = [min(left[s] - (s == largest), space // s) for s in sizes]
+    # Bit t of sums[i]: documents of the i smallest lengths can take exactly t tokens.
+    sums, within = [1], (2 << space) - 1
+    for size, n in zip(sizes, copies):
+        reached, part = sums[-1], 1
+        while n:
+            part = min(part, n)
+            reached |= reached << part * size & within
+            n, part = n - part, 2 * part
+        sums.append(reached)
+
+    def fill(i: int, tokens: int) -> Iterator[tuple[int, ...]]:
+        """Ways to take exactly `tokens` with the i smallest lengths, large documents first."""
+        if not tokens:
+            yield ()
+            return
+        i = min(i, bisect_right(sizes, tokens))
+        while i and sums[i] >> tokens & 1:
+            i -= 1
+            for n in range(min(copies[i], tokens // sizes[i]), 0, -1):
+                if sums[i] >> tokens - n * sizes[i] & 1:
+                    for rest in fill(i, tokens - n * sizes[i]):
+                        yield (sizes[i],) * n + rest
+
+    for waste in range(space + 1):
+        if sums[-1] >> space - waste & 1:
+            for chosen in fill(len(sizes), space - waste):
+                yield (largest, *chosen)
