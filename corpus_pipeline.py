@@ -25,12 +25,15 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group: the first of those with the smallest id.
 
-    Documents without an id stay; rows that share an id stay or go together.
+    Rows are told apart by a key of their own, so ids may repeat or be null.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Written once, because the keys must be the same each time they are read.
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(keyed.select(key.alias("_key"), "text"), "_key", shingle_words=3, max_distance=2)
+    return keyed.join(groups.where("_key != component_id").select("_key._row"), "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
