@@ -6,6 +6,7 @@ A record is a row with its WARC `headers` (a map) and its `block` (bytes).
 from __future__ import annotations
 
 import re
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -20,6 +21,7 @@ from marketlane.llm.texts import text_slices
 _TAG = re.compile(r"<!--|<[/!?]?([a-zA-Z][a-zA-Z0-9]*)[^<>]*>")
 _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 # Elements whose content is no text of the page.
 _HIDDEN = {"script", "style", "noscript", "template", "title"}
 # Elements that stand inside a line; all others begin a new one.
@@ -63,8 +65,9 @@ def derive(source: dict[str, str], block: bytes) -> Iterator[tuple[dict[str, str
     content_type = next((v for k, v in fields if k.lower() == "content-type"), "text/html")
     text, title, links = None, "", []
     if content_type.split("/")[0].strip().lower() == "text" or "xhtml" in content_type.lower():
-        named = _CHARSET.search(content_type.encode()) or _CHARSET.search(body[:2048])
-        text = _decoded(body, named[1].decode() if named else "utf-8")
+        content = plain_content(fields, body)
+        named = _CHARSET.search(content_type.encode()) or _CHARSET.search(content[:2048])
+        text = _decoded(content, named[1].decode() if named else "utf-8")
         if "plain" not in content_type.lower():
             text, title, links = page_text(text)
     about = [
@@ -116,6 +119,47 @@ def http_parts(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return (first.split() + ["", ""])[1], fields, body
 
 
+def plain_content(fields: list[tuple[str, str]], body: bytes) -> bytes:
+    """Body without the chunks and the gzip or zlib compression that its header fields name.
+
+    Archives may keep the fields of a body that they stored decoded, so one
+    without the named form stays as it is. A body that was cut off gives its
+    readable start.
+    """
+    undo = {"chunked": _unchunked, "gzip": _inflated, "x-gzip": _inflated, "deflate": _inflated}
+    for field in ("transfer-encoding", "content-encoding"):
+        codings = [c.strip().lower() for k, v in fields if k.lower() == field for c in v.split(",")]
+        for coding in reversed(codings):
+            body = undo.get(coding, bytes)(body)
+    return body
+
+
+def _unchunked(data: bytes) -> bytes:
+    parts, at = [], 0
+    while size := _CHUNK.match(data, at):
+        at, length = size.end(), int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(data[at : at + length])
+        at += length
+        if data[at : at + 2] not in (b"\r\n", b"\r", b""):
+            return data
+        at += 2
+    return b"".join(parts) if parts else data
+
+
+def _inflated(data: bytes) -> bytes:
+    parts, rest = [], data
+    while rest:
+        stream = zlib.decompressobj(zlib.MAX_WBITS | 32)  # either header
+        try:
+            parts.append(stream.decompress(rest))
+        except zlib.error:
+            break
+        rest = stream.unused_data
+    return b"".join(parts) if parts else data
+
+
 def page_text(html: str) -> tuple[str, str, list[str]]:
     """Visible text, title and link targets of a page, in one pass over it."""
     parts, title, links, at = [], "", [], 0
