@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.llm import bpe, classifier, packing, pii, quality, sharding, simhash, vectors
+from marketlane.llm import audit, bpe, classifier, packing, pii, quality, sharding, simhash, vectors
+from marketlane.llm.tables import stored
 from marketlane.sources.tables import read_table
 
 
@@ -108,6 +109,39 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five simple text filters remove in each language, in every order.
+
+    A: under 100 words. B: under 80% of the words are distinct. C: over 10%
+    capitals A-Z. D: any of `#$%&*|`. E: a smaller doc_id has the same text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    trimmed = F.btrim(text, F.lit(quality.SPACE))
+    # A step of its own, because the words are read several times.
+    words = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", text.alias("text"), F.split(trimmed, r"[\x20\x09-\x0D]+").alias("words"), (trimmed != "").alias("any")
+    )
+    n_words = F.when(F.col("any"), F.size("words")).otherwise(0)
+    measured = words.select(
+        "doc_id",
+        "lang",
+        F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"),
+        (n_words < 100).alias("A"),
+        (F.col("any") & (100 * F.size(F.array_distinct("words")) < 80 * n_words)).alias("B"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")).cast("long") > 10 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+    )
+    labels = (
+        read_table(spark, tables_dir, "labels")
+        .groupBy("doc_id")
+        .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    )
+    flagged = audit.with_later_copies(stored(measured, "filter-flags"), "doc_id", "digest", "E").join(labels, "doc_id", "left")
+    return audit.audit_filters(
+        flagged, {name: F.col(name) for name in "ABCDE"}, F.col("lang"), {"good": F.col("good"), "toxic": F.col("toxic")}
+    )
+
+
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
