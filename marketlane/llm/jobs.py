@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.llm import audit, bpe, classifier, packing, pii, quality, sharding, simhash, vectors
+from marketlane.llm import audit, bpe, classifier, codebooks, packing, pii, quality, sharding, simhash, vectors
 from marketlane.llm.tables import stored
 from marketlane.sources.tables import read_table
 
@@ -109,6 +110,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of every embedding, its error and that of its label, and a digest of the codebooks."""
+    embeddings = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = codebooks.compress_vectors(embeddings)
+    digest = sha256(",".join(str(n) for book in books for n in book.ravel()).encode()).hexdigest()
+    # Stored, so that the planner knows whether the labels are few enough to broadcast.
+    by_label = stored(
+        coded.groupBy(F.col("label").alias("_label")).agg(F.try_sum("error").alias("label_error")), "label-errors"
+    )
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five simple text filters remove in each language, in every order.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.storage import new_work_dir
@@ -17,9 +17,20 @@ from marketlane.storage import new_work_dir
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` as Parquet below the shared folder and read it back."""
+    return store(df, purpose)[0]
+
+
+def store(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """As `stored`, with the folder, for callers that can tell when the table is done with."""
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `store` has made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def number_rows(df: DataFrame, order_by: list[str], name: str = "row_number") -> DataFrame:
