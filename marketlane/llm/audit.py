@@ -177,7 +177,11 @@ def with_later_copies(docs: DataFrame, id_column: str, digest_column: str, name:
     groups = docs.groupBy(F.col(digest_column).alias("_digest")).agg(
         F.min(id_column).alias("_first"), F.max(id_column).alias("_last"), F.count_if(F.col(id_column).isNull()).alias("_unnamed")
     )
-    shared = groups.where((F.col("_first") < F.col("_last")) | (F.col("_unnamed") > 0)).select("_digest", "_first")
+    # Stored, so that the join has two plain inputs and can split a hot digest.
+    shared = stored(
+        groups.where((F.col("_first") < F.col("_last")) | (F.col("_unnamed") > 0)).select("_digest", "_first"),
+        "shared-digests",
+    )
     later = F.coalesce(F.col(id_column) > F.col("_first"), F.col(id_column).isNull() & F.col("_first").isNotNull())
     return docs.join(shared, F.col(digest_column) == F.col("_digest"), "left").select(
         *(F.col(f"`{c}`") for c in docs.columns if c != name), later.alias(name)
