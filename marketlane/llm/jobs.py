@@ -8,7 +8,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.llm import audit, bpe, classifier, codebooks, packing, pii, quality, sharding, simhash, vectors
+from marketlane.llm import audit, bpe, classifier, codebooks, minhash, packing, pii, quality, sharding, simhash, vectors
 from marketlane.llm.tables import stored
 from marketlane.sources.tables import read_table
 
@@ -110,6 +110,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by shared word shingles, and whether it stands for its group."""
+    groups = minhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, similarity=85)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
 def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Code of every embedding, its error and that of its label, and a digest of the codebooks."""
     embeddings = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
