@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from marketlane.functions._col import as_col
 
+END = "_end_of_text"
 VALUES = T.MapType(T.StringType(), T.VariantType())
 
 
@@ -19,13 +20,28 @@ def payload_text(value: Column | str = "value") -> Column:
 def parse_json(text: Column | str, schema: T.DataType) -> Column:
     """The text as one JSON value of the given type; NULL for anything else.
 
-    Spark's reader stops at the end of the first value and accepts single
-    quotes. The text is therefore read as a field of an object, where
-    anything after the value is an error, and with double quotes only.
+    Spark's reader stops at the end of the first value and ignores the rest.
+    The text is therefore read as the first element of an array whose second
+    is a marker made from the text's hash: a text that ends early, closes the
+    array or holds more values leaves something other than these two. Only
+    double quotes are accepted. A struct carries the marker as a last field.
     """
-    wrapped = F.concat(F.lit('{"v":'), as_col(text), F.lit("}"))
-    parsed = F.from_json(wrapped, T.StructType([T.StructField("v", schema)]), {"allowSingleQuotes": "false"})
-    return parsed.getField("v")
+    text = as_col(text)
+    mark = F.xxhash64(text).cast("string")
+    quoted = F.concat(F.lit('"'), mark, F.lit('"'))
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField(END, T.StringType())])
+    if isinstance(schema, T.StructType | T.MapType):
+        last, found = F.concat(F.lit(f'{{"{END}":'), quoted, F.lit("}")), lambda value: value[END]
+    elif isinstance(schema, T.ArrayType):
+        last, found = F.concat(F.lit("["), quoted, F.lit("]")), lambda value: F.get(value, 0)
+    else:
+        last, found = quoted, lambda value: value
+    wrapped = F.concat(F.lit("["), text, F.lit(","), last, F.lit("]"))
+    parsed = F.from_json(wrapped, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    # A lambda's argument is evaluated once, however often it is used.
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (found(F.get(p, 1)).cast("string") == mark))
+    return F.get(F.get(whole, 0), 0)
 
 
 def is_json_object(text: Column | str) -> Column:

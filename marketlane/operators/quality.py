@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from marketlane.functions import is_json_object, is_valid_price, payload_text, utc_date
-from marketlane.functions.jsontext import evaluated_once
+from marketlane.functions.jsontext import evaluated_once, parse_json
 from marketlane.operators.decode import decode_markets
 from marketlane.schemas import MARKET_FIELDS, MARKET_WIRE_FIELDS
 
@@ -44,7 +45,7 @@ def rule_labels(rules: list[tuple[str, F.Column]]) -> F.Column:
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded 25 columns and the sorted list of rules it
     fails (empty when clean). Repeated rows of a message are kept."""
-    raw = F.from_json(payload_text("value"), "map<string,string>")
+    raw = parse_json(payload_text("value"), MapType(StringType(), StringType()))
     base = messages.select(
         "partition", "offset", "timestamp", "value", evaluated_once(raw).alias("_raw")
     ).withColumn("_is_object", F.col("_raw").isNotNull())

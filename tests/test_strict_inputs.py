@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlane.functions import parse_utc_timestamp
-from marketlane.operators import responses, sketches
+from marketlane.operators import quality, responses, sketches
 from marketlane.operators.decode import decode_catalog, decode_markets
 from marketlane.plans import loads, markets, models
 from marketlane.schemas import MARKET_FIELDS, TOPIC_MESSAGE_SCHEMA
@@ -42,12 +42,23 @@ def landed(spark):
     return write
 
 
-@pytest.mark.parametrize(
-    "payload", ['{"gecko_id":"a"} junk', '{"gecko_id":"a"}{"gecko_id":"b"}', "{'gecko_id':'a'}", '{"gecko_id":"a"},{}', "[]", ""]
-)
-def test_only_one_json_object_decodes(spark, payload):
-    assert decode_markets(topic(spark, [payload])).first().asDict() == decode_markets(topic(spark, ["null"])).first().asDict()
-    assert decode_catalog(topic(spark, [payload])).first()["gecko_id"] is None
+# An object followed or broken by something else, or no object at all.
+NOT_ONE_OBJECT = [
+    '{"gecko_id":"a"} junk', '{"gecko_id":"a"}{"gecko_id":"b"}', "{'gecko_id':'a'}", '{"gecko_id":"a"},{}', "[]", "", "null", "7",
+    '{"gecko_id":"a"}}', '{"gecko_id":"a"}} junk', '{"gecko_id":"a"},"x":1', '7,"v":{"gecko_id":"a"}', '{"gecko_id":"a"}]',
+    '{"gecko_id":"a"},{"_end_of_text":"1"}]', '{"gecko_id":"a"}],[{}', '{"gecko_id":"a"', '{"gecko_id":"a"},', '"{}"',
+]
+
+
+def test_only_one_json_object_decodes(spark):
+    messages = topic(spark, [*NOT_ONE_OBJECT, ' {"gecko_id":"a","_end_of_text":"x"}\n']).coalesce(1)
+    for decode in (decode_markets, decode_catalog):
+        *broken, whole = decode(messages, keep=["offset"]).orderBy("offset").collect()
+        assert [r["offset"] for r in broken if any(v is not None for v in r[1:])] == []
+        assert whole["gecko_id"] == "a"
+    reasons = {r["offset"]: r["reasons"] for r in quality.market_validate(messages).collect()}
+    assert [reasons.pop(i) for i in range(len(NOT_ONE_OBJECT))] == [["bad_json"]] * len(NOT_ONE_OBJECT)
+    assert [r != ["bad_json"] for r in reasons.values()] == [True]
 
 
 def test_values_of_another_kind_null_their_field_only(spark):
@@ -74,13 +85,13 @@ def landed_responses(spark, path, bodies):
 
 def test_bodies_and_their_elements(spark):
     market = '\n\t[{"id":"a","current_price":NaN,"market_cap":"NaN","market_cap_rank":2.0},"{\\"id\\":\\"fake\\"}",3,null]'
-    bodies = [market, '[{"id":"b"}] junk', '{"id":"c"}', "null", "[]"]
+    bodies = [market, '[{"id":"b"}] junk', '{"id":"c"}', "null", "[]", '[{"id":"d"}]}', '[{"id":"e"}],"x":1', '[{"id":"f"}]]', "[{}],[]"]
     landed = landed_responses(spark, "/coins/markets", bodies)
     (row,) = responses.project_market(landed).collect()
     assert row["gecko_id"] == "a" and math.isnan(row["current_price"])
     assert row["market_cap"] is None and row["market_cap_rank"] is None
     failed = {r["request_id"]: r["reason"] for r in responses.response_failures(landed).collect()}
-    assert failed == {1: "not_json", 2: "not_array", 3: "not_array", 4: "empty"}
+    assert failed == {1: "not_json", 2: "not_array", 3: "not_array", 4: "empty"} | dict.fromkeys(range(5, 9), "not_json")
 
 
 def test_catalog_strings_are_no_objects(spark):
