@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,34 +29,44 @@ def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, messages: DataFrame, table: str) -> None:
-    """Add the crawl days that a stored history lacks, closing versions that ended.
+    """Merge catalog messages into a stored history, closing versions that ended.
 
-    Each merge writes the whole history as `through=<last crawl day>` and
-    publishes it with one rename; without later crawl days nothing is written.
+    A merge may come at any hour: the last crawl day stays open to revision by
+    later messages of that day. `messages` can be the whole topic or only what
+    came since the last merge; those of days before the last one are ignored.
+    Each merge writes the whole history as `merge=<n>`, with the messages behind
+    the last day's entries beside it, and publishes both with one rename.
     """
-    last = messages.select(F.max(utc_date("timestamp"))).first()[0]
-    through = _covered(spark, table)
-    if last is None or through is not None and last <= through:
+    latest, staging = _last_merge(spark, table), f"{table}/_staging/{uuid.uuid4().hex}"
+    if latest is None:
+        recent = messages
+    else:
+        # Readers of the history skip names that begin with an underscore.
+        kept = spark.read.parquet(f"{table}/merge={latest}/_last_day")
+        through = kept.select(F.max(utc_date("timestamp"))).first()[0]
+        recent = messages.where(utc_date("timestamp") >= F.lit(through))
+    if recent.isEmpty():
         return
-    merged = ops.catalog_history(messages)
-    if through is not None:
-        merged = ops.extended_history(read_history(spark, table), through, messages)
-    staging = f"{table}/_staging/{uuid.uuid4().hex}"
+    if latest is None:
+        merged = ops.catalog_history(recent)
+    else:
+        recent = recent.select(*kept.columns).unionByName(kept)
+        merged = ops.revised_history(read_history(spark, table), through, recent)
     merged.write.parquet(staging)
-    commit_rename(spark, staging, f"{table}/through={last}")
+    ops.last_day_messages(recent).write.parquet(f"{staging}/_last_day")
+    commit_rename(spark, staging, f"{table}/merge={0 if latest is None else latest + 1}")
 
 
-def _covered(spark: SparkSession, table: str) -> date | None:
-    """The last crawl day of a stored history; None before the first merge."""
-    names = (n.removeprefix("through=") for n in folder_names(spark, table) if n.startswith("through="))
-    return max(map(date.fromisoformat, names), default=None)
+def _last_merge(spark: SparkSession, table: str) -> int | None:
+    """Number of the last merge of a stored history; None before the first."""
+    return max((int(n.removeprefix("merge=")) for n in folder_names(spark, table) if n.startswith("merge=")), default=None)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
-    through = _covered(spark, table)
-    if through is None:
+    latest = _last_merge(spark, table)
+    if latest is None:
         return ops.catalog_history(spark.createDataFrame([], TOPIC_MESSAGE_SCHEMA))
-    return spark.read.parquet(f"{table}/through={through}")
+    return spark.read.parquet(f"{table}/merge={latest}")
 
 
 def catalog_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,11 +17,12 @@ from marketlane.functions import utc_date
 from marketlane.operators import documents as docs
 from marketlane.operators import quality
 from marketlane.operators.decode import decode_markets
+from marketlane.operators.offsets import longest_ranges, offset_ranges, outside_ranges
 from marketlane.plans import ingest, markets
 from marketlane.schemas import MARKET_DOCUMENT_FIELDS, TOPIC_MESSAGE_SCHEMA
 from marketlane.sources.collections import document_append, read_collection
-from marketlane.sources.tables import read_table
-from marketlane.sources.topics import topic_write
+from marketlane.sources.tables import read_table, table_path
+from marketlane.sources.topics import KAFKA, topic_scan, topic_write
 from marketlane.storage import new_work_dir
 
 PARQUET = "parquet"
@@ -72,32 +73,55 @@ INCREMENTAL_COLUMNS = ["partition", "offset", *MARKET_DOCUMENT_FIELDS]
 
 
 def incremental_load(spark: SparkSession, messages: DataFrame, collection: str) -> int:
-    """Append to `collection` only the messages it does not hold yet.
-
-    A message is its (partition, offset); copies count once. Each run writes
-    its rows, and the offsets loaded per partition beside them, to a staging
-    folder and publishes both with one rename, so a failed run publishes
-    nothing and its retry adds no duplicates. Returns the number of new
-    messages.
+    """Append to `collection` only the messages it does not hold yet, in whatever order they come.
+
+    A message is its (partition, offset); copies count once. What is loaded is
+    known as ranges of offsets: the longest of each topic partition is left out
+    by the scan itself, the others by a join with the ranges beyond it. Each run
+    writes its rows, and its ranges beside them, to a staging folder and
+    publishes both with one rename, so a failed run publishes nothing and its
+    retry adds no duplicates. Returns the number of new messages.
     """
-    fresh = messages.dropDuplicates(["partition", "offset"])
     runs = f"{collection}/runs"
     if path_exists(spark, runs):
-        loaded = spark.read.parquet(runs).select("partition", "offset")
-        fresh = fresh.join(loaded, ["partition", "offset"], "left_anti")
-    rows = decode_markets(fresh, keep=["partition", "offset"])
+        messages = unloaded(messages, spark.read.parquet(f"{runs}/*/_offsets"))
+    rows = decode_markets(messages.dropDuplicates(["partition", "offset"]), keep=["partition", "offset"])
     run_id = uuid.uuid4().hex
     staging = f"{collection}/_staging/{run_id}"
     rows.write.parquet(staging)
     # Readers of the collection skip names that begin with an underscore.
-    per_partition = spark.read.parquet(staging).groupBy("partition")
-    per_partition.agg(F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("n")).write.parquet(f"{staging}/_offsets")
-    added = spark.read.parquet(f"{staging}/_offsets").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    offset_ranges(spark.read.parquet(staging)).coalesce(1).write.parquet(f"{staging}/_offsets")
+    n = F.sum(F.col("last_offset") - F.col("first_offset") + 1)
+    added = spark.read.parquet(f"{staging}/_offsets").agg(F.coalesce(n, F.lit(0))).first()[0]
     if added:
         commit_rename(spark, staging, f"{runs}/run={run_id}")
     return added
 
 
+def unloaded(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages outside the loaded ranges (one row per topic partition reaches the driver)."""
+    for partition, first, last in longest_ranges(ranges).collect():
+        # Written so that the scan can skip row groups by their smallest and largest offset.
+        messages = messages.where(~(F.col("partition") == partition) | (F.col("offset") < first) | (F.col("offset") > last))
+        ranges = ranges.where(~((F.col("partition") == partition) & F.col("first_offset").between(first, last)))
+    return outside_ranges(messages, ranges)
+
+
+def load_topic(
+    spark: SparkSession, topic: str, collection: str, *, fmt: str = KAFKA, path: str | None = None, options: dict | None = None
+) -> int:
+    """Load what a topic holds beyond `collection`; returns the number of new messages.
+
+    Kafka assigns offsets in order, so a live topic is read from the largest
+    loaded offset of each partition on. Landed files can arrive in any order
+    and are compared with all loaded ranges. A topic that gained partitions
+    since the last run needs its own `startingOffsets` in `options`.
+    """
+    if fmt == KAFKA:
+        options = {"startingOffsets": kafka_starting_offsets(topic, loaded_offsets(spark, collection))} | (options or {})
+    return incremental_load(spark, topic_scan(spark, topic, fmt=fmt, path=path, options=options), collection)
+
+
 def loaded_offsets(spark: SparkSession, collection: str) -> dict[int, int]:
     """Largest loaded offset of each topic partition, from what the runs recorded
     (one row per topic partition reaches the driver)."""
@@ -128,7 +152,7 @@ def kafka_starting_offsets(topic: str, loaded: dict[int, int], partitions: list[
 def market_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rerun-safe market load into a fresh collection; returns its contents."""
     collection = new_work_dir(spark, "collections/markets_incremental")
-    incremental_load(spark, markets.market_messages(spark, tables_dir), collection)
+    load_topic(spark, "markets", collection, fmt=PARQUET, path=table_path(tables_dir, markets.MARKET_MESSAGES))
     return incremental_documents(spark, collection)
 
 
@@ -260,6 +284,7 @@ __all__ = [
     "incremental_load",
     "ingest_catalog",
     "ingest_markets",
+    "load_topic",
     "market_documents_compact",
     "market_etl",
     "market_history_export",

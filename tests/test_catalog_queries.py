@@ -1,13 +1,16 @@
 """Catalog jobs against plain-Python computations over the same tables."""
 
+import datetime as dt
 import json
 import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from marketlane.plans import catalog
+from marketlane.schemas import TOPIC_MESSAGE_SCHEMA
 from test_market_queries import check, keyed
 
 SCALES = ["sf0.01", "odd", "sf0.1"]
@@ -167,12 +170,31 @@ def test_catalog_against_markets(spark, case):
           ["n_messages", "first_seen", "last_seen"])
 
 
-def test_history_merged_crawl_by_crawl_equals_one_merge(spark, case, scratch_dir):
+@pytest.mark.parametrize("whole_topic", [True, False])
+def test_history_merged_at_any_hour_equals_one_merge(spark, case, scratch_dir, whole_topic):
     folder, _ = case
     messages = catalog.catalog_messages(spark, folder)
     table = os.path.join(scratch_dir, f"history-{uuid.uuid4().hex}")
-    for month in (3, 4, 4, 5, 12):
-        catalog.merge_history(spark, messages.where(f"timestamp < timestamp'2026-{month:02}-15 00:00:00Z'"), table)
+    # Cuts between days, and within days at moments that split a day's messages.
+    moments = [r[0] for r in messages.select(F.unix_micros("timestamp")).distinct().orderBy(F.unix_micros("timestamp")).collect()]
+    cuts = [0, *(moments[len(moments) * i // 5 + i % 2] for i in range(1, 5)), moments[-1] + 1]
+    for since, until in zip(cuts, cuts[1:]):
+        arrived = F.unix_micros("timestamp") < until
+        catalog.merge_history(spark, messages.where(arrived if whole_topic else arrived & (F.unix_micros("timestamp") >= since)), table)
     columns = ["valid_to", "symbol", "name", "platforms"]
     key = ["gecko_id", "valid_from"]
     check(keyed(catalog.catalog_history(spark, folder), key), keyed(catalog.read_history(spark, table), key), columns)
+
+
+def test_a_later_message_of_the_day_revises_its_entry(spark, scratch_dir):
+    """Made-up entries: one coin renamed in the afternoon of a day merged at noon."""
+    table = os.path.join(scratch_dir, f"history-{uuid.uuid4().hex}")
+    entries = [(1, 9, "Old"), (1, 15, "New"), (2, 9, "New")]
+    rows = [
+        (None, json.dumps({"gecko_id": "coin", "symbol": "c", "name": name, "platforms": {}}).encode(), "lists", 0, i,
+         dt.datetime(2026, 5, day, hour, tzinfo=dt.timezone.utc), 0)
+        for i, (day, hour, name) in enumerate(entries)
+    ]
+    for row in rows:
+        catalog.merge_history(spark, spark.createDataFrame([row], TOPIC_MESSAGE_SCHEMA), table)
+    assert [(str(r["valid_from"]), r["valid_to"], r["name"]) for r in catalog.read_history(spark, table).collect()] == [("2026-05-01", None, "New")]
