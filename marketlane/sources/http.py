@@ -1,13 +1,14 @@
 """HTTP requests and file downloads run inside Spark tasks.
 
-Requests are rows; each task opens its own connection pool, paces its
-requests, and returns failures as rows instead of failing the job. Landing
+Requests are rows; tasks keep to a common pace and return failures as rows
+instead of failing the job. Landing
 the responses once (rather than re-reading a lazy fetch) keeps a retried
 task or a second action from calling the API again.
 """
 
 from __future__ import annotations
 
+import math
 import posixpath
 import sys
 import time
@@ -20,7 +21,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ CHUNK_BYTES = 32_768
 
 # Transport: (method, url, headers, timeout) -> (status, readable body).
 Transport = Callable[[str, str, dict, float], tuple[int, object]]
+# Clock: the time in seconds, and a function that waits.
+Clock = tuple[Callable[[], float], Callable[[float], None]]
 
 
 def urllib_transport(method: str, url: str, headers: dict, timeout: float):
@@ -53,21 +56,44 @@ def _worth_retrying(status: int | None) -> bool:
     return status is None or status == 429 or status >= 500
 
 
+def next_slot(now: float, last: float, interval: float, task: int, tasks: int) -> float:
+    """The next moment at which a task may send, when all tasks together keep to one request an interval.
+
+    Time is cut into slots of one interval, dealt to the tasks in turn. A slot
+    belongs to one task, so the limit holds without any exchange between them,
+    however late a task is; a task that is not running leaves its slots unused.
+    """
+    if not interval:
+        return now
+    # The first slot not begun yet, and later than that of the last request.
+    first = max(math.ceil(now / interval), round(last / interval) + 1)
+    return (first + (task - first) % tasks) * interval
+
+
 def _fetch_partition(
-    headers: dict, timeout: float, min_interval: float, attempts: int, pause: float, transport: Transport | None
+    headers: dict,
+    timeout: float,
+    min_interval: float,
+    attempts: int,
+    pause: float,
+    tasks: int,
+    transport: Transport | None,
+    clock: Clock | None = None,
 ):
     send = transport or urllib_transport
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, sleep = clock or (time.time, time.sleep)
+        context = TaskContext.get()
+        task = context.partitionId() if context else 0
         last = 0.0
         for pdf in batches:
-            rows = []
             for request_id, url in zip(pdf["request_id"], pdf["url"]):
                 for attempt in range(attempts):
-                    wait = last + max(min_interval, pause * 2 ** (attempt - 1) if attempt else 0.0) - time.monotonic()
-                    if wait > 0:
-                        time.sleep(wait)
-                    last = time.monotonic()
+                    ready = max(now(), last + pause * 2 ** (attempt - 1)) if attempt else now()
+                    last = next_slot(ready, last, min_interval, task, tasks)
+                    if last > now():
+                        sleep(last - now())
                     status, body, error = None, None, None
                     try:
                         status, stream = send("GET", url, headers, timeout)
@@ -76,8 +102,9 @@ def _fetch_partition(
                         error = f"{type(exc).__name__}: {exc}"
                     if error is None and not _worth_retrying(status):
                         break
-                rows.append((request_id, url, status, body, error, datetime.now(timezone.utc)))
-            yield pd.DataFrame(rows, columns=["request_id", "url", "status", "body", "error", "fetched_at"])
+                # One response at a time, so that a task holds no more than the largest.
+                row = (request_id, url, status, body, error, datetime.now(timezone.utc))
+                yield pd.DataFrame([row], columns=["request_id", "url", "status", "body", "error", "fetched_at"])
 
     return run
 
@@ -98,13 +125,15 @@ def http_fetch(
     Returns (request_id, url, status, body, error, fetched_at): status is NULL
     when no answer came and `error` says why. Requests are spread over
     `partitions` tasks (one per core unless given), which bounds how many call
-    the API at once; `min_interval` spaces requests within a task. A request
-    without an answer, or answered by 429 or a server fault, is sent up to
-    `attempts` times, after `pause` seconds that double each time.
+    the API at once. `min_interval` is the least number of seconds between two
+    requests of the whole cluster, tries included (see `next_slot`); it is kept
+    as well as the machines' clocks agree. A request without an answer, or
+    answered by 429 or a server fault, is sent up to `attempts` times, after
+    `pause` seconds that double each time.
     """
-    rows = requests.select(F.col("request_id").cast("bigint"), "url")
-    rows = rows.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism, "request_id")
-    fn = _fetch_partition(dict(headers or {}), timeout, min_interval, attempts, pause, transport)
+    tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    rows = requests.select(F.col("request_id").cast("bigint"), "url").repartition(tasks, "request_id")
+    fn = _fetch_partition(dict(headers or {}), timeout, min_interval, attempts, pause, tasks, transport)
     return rows.mapInPandas(fn, RESPONSE_SCHEMA)
 
 
@@ -129,7 +158,7 @@ def _unpack(storage: fs.FileSystem, archive: str, folder: str) -> int:
     return len(names)
 
 
-def _download_partition(url_template: str, dest_root: str, timeout: float, transport: Transport | None):
+def _download_partition(url_template: str, dest_root: str, method: str, timeout: float, transport: Transport | None):
     send = transport or urllib_transport
 
     def present(storage: fs.FileSystem, path: str) -> bool:
@@ -141,7 +170,7 @@ def _download_partition(url_template: str, dest_root: str, timeout: float, trans
         part = f"{dest}.part-{uuid.uuid4().hex}"
         status = size = members = None
         try:
-            status, stream = send("GET", url_template.format(file_id=file_id), {}, timeout)
+            status, stream = send(method, url_template.format(file_id=file_id), {}, timeout)
             if status is None or not 200 <= status <= 299:
                 return status, None, "failed", f"HTTP {status}", None
             storage.create_dir(posixpath.dirname(dest), recursive=True)
@@ -166,8 +195,12 @@ def _download_partition(url_template: str, dest_root: str, timeout: float, trans
         for pdf in batches:
             rows = []
             for file_id, dest_path, action, unzip in pdf.itertuples(index=False):
-                dest = posixpath.join(base, dest_path.lstrip("/"))
-                rows.append((file_id, dest_path, action, *one(storage, dest, file_id, action, bool(unzip))))
+                if ".." in dest_path.replace("\\", "/").split("/"):
+                    done = None, None, "failed", "the destination leaves the download folder", None
+                else:
+                    dest = posixpath.join(base, dest_path.lstrip("/"))
+                    done = one(storage, dest, file_id, action, bool(unzip))
+                rows.append((file_id, dest_path, action, *done))
             names = ["file_id", "dest_path", "action", "status", "n_bytes", "outcome", "error", "n_members"]
             yield pd.DataFrame(rows, columns=names)
 
@@ -179,6 +212,7 @@ def bulk_download(
     *,
     url_template: str,
     dest_root: str,
+    method: str = "GET",
     partitions: int | None = None,
     timeout: float = 60.0,
     transport: Transport | None = None,
@@ -187,7 +221,8 @@ def bulk_download(
 
     `plan` has (file_id, dest_path, action) with action download, replace or
     skip, and may have `unzip`. Destinations lie below `dest_root`, an absolute
-    path or a URI of any file system that pyarrow knows. Each file streams into a temporary name beside its destination and
+    path or a URI of any file system that pyarrow knows; one with a `..` segment
+    fails. Each file streams into a temporary name beside its destination and
     is renamed only on success, so a failure leaves no partial file. A task
     checks the destination again before writing, since a listing can miss
     empty files. With `unzip`, the members of a downloaded archive are written
@@ -197,5 +232,5 @@ def bulk_download(
     rows = plan.select("file_id", "dest_path", "action", unzip.alias("unzip"))
     # Requests to one destination share a task, so they never race on it.
     rows = rows.repartition(partitions, "dest_path") if partitions else rows.repartition("dest_path")
-    fn = _download_partition(url_template, dest_root, timeout, transport)
+    fn = _download_partition(url_template, dest_root, method, timeout, transport)
     return rows.mapInPandas(fn, DOWNLOAD_SCHEMA)

@@ -3,10 +3,13 @@ server). URLs, ids and bodies here are made up for the tests."""
 
 import io
 import os
+import random
 import sys
 import uuid
 import zipfile
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
@@ -78,6 +81,8 @@ def test_bulk_download_skips_replaces_and_leaves_no_partial_file(spark, dest_roo
             ("id-fail", "/landing/fail.zip", "download"),
             ("id-broken", "/landing/broken.zip", "download"),
             ("id-missing", "/landing/missing.zip", "download"),
+            ("id-above", "/landing/../../escaped.txt", "download"),
+            ("id-back", "..\\escaped.txt", "download"),
         ],
         "file_id string, dest_path string, action string",
     )
@@ -96,10 +101,11 @@ def test_bulk_download_skips_replaces_and_leaves_no_partial_file(spark, dest_roo
     assert out["id-replaced"].outcome == "written"
     with open(replaced, "rb") as fh:
         assert fh.read() == b"body of https://files.example.test/id-replaced"
-    for failed in ("id-fail", "id-broken", "id-missing"):
+    for failed in ("id-fail", "id-broken", "id-missing", "id-above", "id-back"):
         assert out[failed].outcome == "failed"
     names = os.listdir(os.path.join(dest_root, "landing"))
     assert sorted(names) == ["kept.zip", "new.zip", "replaced.zip"]
+    assert os.listdir(dest_root) == ["landing"] and not os.path.exists(os.path.join(dest_root, "..", "escaped.txt"))
 
 
 def test_bulk_download_to_a_uri_unpacks_archives_by_position(spark, dest_root):
@@ -127,3 +133,36 @@ def test_http_fetch_tries_again_after_a_passing_fault(spark):
 
     requests = spark.createDataFrame([(1, "https://api.example.test/x")], "request_id long, url string")
     assert [r.status for r in http.http_fetch(requests, transport=flaky, partitions=1, pause=0.0).collect()] == [200]
+
+
+def test_downloads_with_another_method(spark, dest_root):
+    def echo(method, url, headers, timeout):
+        return 200, FakeResponse(method.encode())
+
+    plan = spark.createDataFrame([("a", "/a.txt", "download")], "file_id string, dest_path string, action string")
+    http.bulk_download(plan, url_template="https://x.test/{file_id}", dest_root=dest_root, method="POST", transport=echo).collect()
+    with open(os.path.join(dest_root, "a.txt"), "rb") as fh:
+        assert fh.read() == b"POST"
+
+
+@pytest.mark.parametrize("tasks", [1, 3, 16])
+def test_all_tasks_together_keep_the_interval(monkeypatch, tasks):
+    """Tasks with clocks of their own, answers of any delay and faults that are tried again."""
+    interval, sent, pick = 0.5, [], random.Random(tasks)
+    for task in range(tasks):
+        time = [pick.uniform(1000, 1003)]
+
+        def wait(seconds, time=time):
+            time[0] += seconds
+
+        def answer(method, url, headers, timeout, time=time):
+            sent.append(time[0])
+            time[0] += pick.choice([0.01, 0.3, 0.5, 2.7])
+            return pick.choice([200, 503]), FakeResponse(b"x")
+
+        monkeypatch.setattr(http.TaskContext, "get", lambda task=task: SimpleNamespace(partitionId=lambda: task))
+        run = http._fetch_partition({}, 1.0, interval, 3, 0.1, tasks, answer, (lambda time=time: time[0], wait))
+        answers = list(run(iter([pd.DataFrame({"request_id": range(20), "url": ["u"] * 20})])))
+        assert [len(a) for a in answers] == [1] * 20
+    sent.sort()
+    assert len(sent) > 20 * tasks and min(b - a for a, b in zip(sent, sent[1:])) > interval - 1e-6
