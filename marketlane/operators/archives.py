@@ -1,8 +1,9 @@
 """Download plans and downloaded archives.
 
-An archive is one binary row; it is opened in the task that holds it and
-members are streamed in chunks, so neither a large member nor a bad file
-ever reaches the driver. Member names are data and are never used as paths.
+A small archive is one binary row, opened in the task that holds it. A large
+one stays in storage: its directory is read by position, and each member is
+streamed by a task of its own. Member names are data and are never used as
+paths.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FILE_SCHEME = "file:"
 CHUNK_BYTES = 32_768
 
+LINES = 10_000
+DIRECTORY_SCHEMA = "path string, pos int, member string, error string"
+LINE_SCHEMA = "path string, member string, line int, text string"
 MEMBER_SCHEMA = "path string, pos int, member string, n_bytes bigint, md5 string, error string"
 
 
@@ -131,6 +137,84 @@ def _csv_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "member", "text"])
 
 
+def stored_members(archives: DataFrame) -> DataFrame:
+    """The members of zip archives in storage, as `archive_expand` gives them.
+
+    `archives` has `path`, an absolute path or a URI of any file system that
+    pyarrow knows. Tasks read the directory at the end of each archive, then
+    one member each, a chunk at a time, so neither an archive nor a member has
+    to fit in memory. An archive with a member that can't be read gives one row
+    with the error of the first such member.
+    """
+    listed = archives.select("path").distinct().mapInPandas(_directory, DIRECTORY_SCHEMA)
+    read = _one_task_each(listed).mapInPandas(_member_digests, MEMBER_SCHEMA)
+    # A failed archive is one row, so the join is with few rows and keeps the others where they are.
+    checkpointed = read.checkpoint()
+    broken = checkpointed.where("error is not null").groupBy("path").agg(F.min_by("error", "pos").alias("error"))
+    failed = broken.selectExpr("path", "0 pos", "string(null) member", "bigint(null) n_bytes", "string(null) md5", "error")
+    return checkpointed.join(broken, "path", "left_anti").unionByName(failed)
+
+
+def stored_history_rows(members: DataFrame) -> DataFrame:
+    """The rows of `archive_history_rows` for the readable members that `stored_members` found."""
+    csv = members.where(F.col("error").isNull() & F.lower("member").endswith(".csv"))
+    lines = _one_task_each(csv.select("path", "pos", "member")).mapInPandas(_member_lines, LINE_SCHEMA)
+    return _typed_history(lines)
+
+
+def _one_task_each(members: DataFrame) -> DataFrame:
+    """Spread members over tasks by position too, so that those of one large archive run side by side."""
+    return members.repartition(members.sparkSession.sparkContext.defaultParallelism * 4, "path", "pos")
+
+
+def _opened(path: str):
+    """A file of any file system, read by position: only the parts asked for are fetched."""
+    storage, name = fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
+    return storage.open_input_file(name)
+
+
+def _files_in(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [info for info in archive.infolist() if not info.filename.endswith("/")]
+
+
+def _directory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for path in (path for pdf in batches for path in pdf["path"]):
+        try:
+            with _opened(path) as file, zipfile.ZipFile(file) as archive:
+                names = [info.filename for info in _files_in(archive)]
+        except Exception as exc:
+            yield pd.DataFrame({"path": [path], "pos": [0], "member": [None], "error": [f"{type(exc).__name__}: {exc}"]})
+            continue
+        yield pd.DataFrame({"path": path, "pos": range(len(names)), "member": names, "error": None})
+
+
+def _member_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for path, pos, name, error in (row for pdf in batches for row in pdf.itertuples(index=False)):
+        size, digest = None, hashlib.md5()
+        if error is None:
+            try:
+                with _opened(path) as file, zipfile.ZipFile(file) as archive, archive.open(_files_in(archive)[pos]) as member:
+                    for chunk in iter(lambda: member.read(CHUNK_BYTES), b""):
+                        digest.update(chunk)
+                        size = (size or 0) + len(chunk)
+            except Exception as exc:
+                error = f"{type(exc).__name__}: {exc}"
+        row = (path, pos, name, None, None, error) if error else (path, pos, name, size or 0, digest.hexdigest(), None)
+        yield pd.DataFrame([row], columns=["path", "pos", "member", "n_bytes", "md5", "error"])
+
+
+def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Numbered data lines without the header, in frames of `LINES` lines."""
+    for path, pos, name in (row for pdf in batches for row in pdf.itertuples(index=False)):
+        with _opened(path) as file, zipfile.ZipFile(file) as archive, archive.open(_files_in(archive)[pos]) as member:
+            text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="\n")
+            next(text, None)
+            data = (line.removesuffix("\n").removesuffix("\r") for line in text)
+            numbered = enumerate(filter(None, data), 1)
+            while rows := list(islice(numbered, LINES)):
+                yield pd.DataFrame({"path": path, "member": name, "line": [n for n, _ in rows], "text": [t for _, t in rows]})
+
+
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 SNAPPED_AT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
 
@@ -150,16 +234,19 @@ def archive_history_rows(files: DataFrame) -> DataFrame:
     members = files.select("path", "content").mapInPandas(_csv_members, "path string, member string, text string")
     lines = F.transform(F.split(F.col("text"), "\n"), lambda x: F.regexp_replace(x, "\r$", ""))
     data_lines = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda x: F.length(x) > 0)
-    numbered = members.select("path", "member", F.posexplode(data_lines).alias("_i", "_line")).withColumn(
-        "line", (F.col("_i") + 1).cast("int")
-    )
-    fields = F.split(F.col("_line"), ",")
+    numbered = members.select("path", "member", F.posexplode(data_lines).alias("_i", "text"))
+    return _typed_history(numbered.withColumn("line", (F.col("_i") + 1).cast("int")))
+
+
+def _typed_history(lines: DataFrame) -> DataFrame:
+    """The typed fields of numbered CSV lines."""
+    fields = F.split(F.col("text"), ",")
 
     def field(i: int) -> F.Column:
         return F.trim(F.try_element_at(fields, F.lit(i)))
 
     snapped = field(1)
-    return numbered.select(
+    return lines.select(
         "path",
         "member",
         "line",

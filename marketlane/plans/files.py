@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlane.operators import archives as ops
 from marketlane.sources import http
 from marketlane.sources.tables import read_table
-from marketlane.storage import new_work_dir
+from marketlane.storage import new_work_dir, shared_root
 
 DOWNLOAD_MANIFEST = "download_manifest"
 ARCHIVE_FILES = "archive_files"
@@ -36,6 +36,12 @@ def archive_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.archive_history_rows(read_table(spark, tables_dir, ARCHIVE_FILES))
 
 
+def stored_archive_history(archives: DataFrame) -> DataFrame:
+    """History rows of archives in storage, however large; `archives` has `path`."""
+    shared_root(archives.sparkSession)
+    return ops.stored_history_rows(ops.stored_members(archives))
+
+
 def unsafe_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.unsafe_archive_members(archive_expand(spark, tables_dir))
 

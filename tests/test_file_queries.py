@@ -4,12 +4,15 @@ import hashlib
 import io
 import os
 import re
+import tracemalloc
 import zipfile
 from datetime import datetime, timezone
 
+import pandas as pd
 import pytest
 
 import brute
+from marketlane.operators import archives as archives_ops
 from marketlane.plans import files
 from test_market_queries import check, keyed
 
@@ -98,3 +101,40 @@ def test_archive_expand_history_and_unsafe_members(spark, folder):
         if name[:1] in ("/", "\\") or re.match(r"[A-Za-z]:", name) or ".." in re.split(r"[/\\]", name):
             unsafe[(path, pos)] = dict(member=name)
     check(unsafe, keyed(files.unsafe_archive_members(spark, folder), ["path", "pos"]), ["member"])
+
+
+def test_stored_archives_are_read_member_by_member(spark, folder, scratch_dir):
+    members, csv_rows = expand(folder)
+    stored = {}
+    for i, f in enumerate(brute.read_rows(os.path.join(folder, "archive_files.parquet"))):
+        path = os.path.join(scratch_dir, f"{os.path.basename(folder)}-{i}.zip")
+        with open(path, "wb") as fh:
+            fh.write(f["content"] or b"")
+        stored[f["path"]] = path if i % 2 else f"file://{path}"
+    archives = spark.createDataFrame([(p,) for p in stored.values()], "path string")
+    found = archives_ops.stored_members(archives)
+    actual = keyed(found, ["path", "pos"])
+    for r in actual.values():
+        r["error"] = True if r["error"] is not None else None
+    check({(stored[p], n): m for (p, n), m in members.items()}, actual, ["member", "n_bytes", "md5", "error"])
+    check({(stored[p], *rest): r for (p, *rest), r in csv_rows.items()},
+          keyed(archives_ops.stored_history_rows(found), ["path", "member", "line"]),
+          ["snapped_at", "price", "market_cap", "total_volume"])
+
+
+def test_only_parts_of_a_stored_archive_are_in_memory(tmp_path, monkeypatch):
+    """A made-up archive of 64 MB members, read with 40 MB of Python memory at most."""
+    path = str(tmp_path / "large.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        for name in ("a.csv", "b.bin"):
+            with zf.open(name, "w") as member:
+                for _ in range(64):
+                    member.write(b"2024-01-01 00:00:00 UTC,1,2,3\n" * (2**20 // 30))
+    tracemalloc.start()
+    (listed,) = archives_ops._directory(iter([pd.DataFrame({"path": [path]})]))
+    digests = pd.concat(archives_ops._member_digests(iter([listed])))
+    lines = sum(len(frame) for frame in archives_ops._member_lines(iter([listed[["path", "pos", "member"]][:1]])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(digests["n_bytes"]) == [64 * (2**20 // 30) * 30] * 2 and lines == 64 * (2**20 // 30) - 1
+    assert peak < 40 * 2**20
