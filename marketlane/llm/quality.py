@@ -16,8 +16,9 @@ from marketlane.llm.tables import stored
 SPACE = " \t\n\x0b\f\r"
 WINDOW = 5
 # Shares that are compared with the usual ones of a document's group, and the
-# least spread between quartiles that is taken as normal.
-SHARES = {"symbols": 0.005, "marks": 0.02, "capitals": 0.02, "duplicate_lines": 0.1, "repeated_words": 0.05}
+# least spread between quartiles that is taken as normal. Repeated words are
+# left to the base rule: below its limit they are as common in good texts.
+SHARES = {"symbols": 0.005, "marks": 0.02, "capitals": 0.02, "duplicate_lines": 0.1}
 
 
 def with_quality(
@@ -26,38 +27,41 @@ def with_quality(
     group_columns: tuple[str, ...] = ("lang", "source"),
     keep_text: bool = True,
     reach: float = 4.0,
-    least_rows: int = 200,
+    parent_rows: int = 200,
+    result: str = "quality",
 ) -> DataFrame:
-    """Add `quality`: measures of the whole text, `base_failed` and `kept`.
+    """Add `result`: measures of the whole text, `base_failed` and `kept`.
 
     A document fails the base rules with fewer than 10 words, or if over 20%
     of its words lie in 5-word windows that the text repeats. Otherwise it is
     kept unless one of its `SHARES` exceeds the upper quartile of its group by
     more than `reach` times the distance between the quartiles.
 
-    A group with fewer than `least_rows` documents takes the thresholds of
-    all groups that agree in the columns before the last, and so on up to the
-    whole table; these come from the same sketches, merged. Nulls in group
-    columns form groups of their own. A null text counts as empty. All rows
-    and columns stay, but for the text if `keep_text` is false; a column that
-    is already called `quality` is replaced.
+    A group's thresholds are averaged with those of all groups that agree in
+    the columns before the last, which weigh as much as `parent_rows` documents,
+    and so on up to the whole table. So a small group leans on its language, and
+    its own documents take over as it grows. Nulls in group columns form groups
+    of their own. A null text counts as empty. All rows and columns stay,
+    whatever their names, but for the text if `keep_text` is false, and a column
+    that is already called `result`.
     """
-    columns = [c for c in docs.columns if c != "quality" and (keep_text or c != text_column or c in group_columns)]
-    measured = stored(measure(docs, text_column).select(*columns, "quality"), "quality-measures")
-    limits = stored(thresholds(measured, group_columns, reach, least_rows), "quality-thresholds")
+    columns = [c for c in docs.columns if c != result and (keep_text or c != text_column or c in group_columns)]
+    # Columns go by number until the end, so that none can clash with a name used here.
+    at = {c: f"c{i}" for i, c in enumerate(columns)}
+    numbered = docs.select(*(F.col(f"`{c}`").alias(i) for c, i in at.items()), F.col(f"`{text_column}`").alias("text"))
+    measured = stored(measure(numbered, "text").select(*at.values(), "quality"), "quality-measures")
+    groups = [at[g] for g in group_columns]
+    limits = stored(thresholds(measured, groups, reach, parent_rows), "quality-thresholds")
     # The planner knows the size of the stored thresholds: a small table is
     # broadcast, a large one is joined by shuffling, with hot groups split.
-    same = reduce(Column.__and__, (F.col(f"d.{g}").eqNullSafe(F.col(f"l._{g}")) for g in group_columns), F.lit(True))
+    same = reduce(Column.__and__, (F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups), F.lit(True))
     usual = reduce(Column.__and__, (F.col(f"quality.{s}_share") <= F.col(f"_limits.{s}") for s in SHARES))
     kept = ~F.col("quality.base_failed") & F.coalesce(usual, F.lit(True))
-    return (
-        measured.alias("d")
-        .join(limits.alias("l"), same, "left")
-        .select(*(F.col(f"d.`{c}`") for c in columns), F.col("quality").withField("kept", kept).alias("quality"))
-    )
+    joined = measured.join(limits, same, "left")
+    return joined.select(*(F.col(i).alias(c) for c, i in at.items()), F.col("quality").withField("kept", kept).alias(result))
 
 
-def thresholds(measured: DataFrame, group_columns: tuple[str, ...], reach: float, least_rows: int) -> DataFrame:
+def thresholds(measured: DataFrame, group_columns: list[str], reach: float, parent_rows: int) -> DataFrame:
     """Largest usual share of each measure for each group: `_<group column>`..., `_limits`."""
     groups = [f"_{g}" for g in group_columns]
     sketches = stored(
@@ -66,22 +70,21 @@ def thresholds(measured: DataFrame, group_columns: tuple[str, ...], reach: float
         .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.col(f"quality.{s}_share")).alias(s) for s in SHARES)),
         "quality-sketches",
     )
-    chosen = sketches.select(*groups)
-    enough = []
-    for depth in range(len(groups), -1, -1):
+    chosen, limits = sketches.select(*groups), {}
+    for depth in range(len(groups) + 1):
         level, keys = f"level{depth}", groups[:depth]
         merged = sketches.groupBy(*keys).agg(
             F.sum("n").alias("n"), *(F.kll_merge_agg_double(s).alias(s) for s in SHARES)
         )
-        found = merged.select(
-            *(F.col(k).alias(f"{level}{k}") for k in keys),
-            F.when(F.col("n") >= (least_rows if depth else 1), _upper_fences(reach)).alias(level),
-        )
+        # Of no rows at all there is one empty sketch.
+        fences = F.when(F.col("n") > 0, _upper_fences(reach)).alias(level)
+        found = merged.select(*(F.col(k).alias(f"{level}{k}") for k in keys), F.col("n").alias(f"{level}_n"), fences)
         same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"{level}{k}")) for k in keys), F.lit(True))
         # The table without keys has one row.
         chosen = chosen.join(found if keys else F.broadcast(found), same, "left")
-        enough.append(level)
-    return chosen.select(*groups, F.coalesce(*enough).alias("_limits"))
+        own, n = {s: F.col(f"{level}.{s}") for s in SHARES}, F.col(f"{level}_n")
+        limits = {s: (n * own[s] + parent_rows * limits[s]) / (n + parent_rows) for s in SHARES} if limits else own
+    return chosen.select(*groups, F.struct(*(limit.alias(s) for s, limit in limits.items())).alias("_limits"))
 
 
 def _upper_fences(reach: float) -> Column:

@@ -33,6 +33,14 @@ def remove_table(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of the table is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def number_rows(df: DataFrame, order_by: list[str], name: str = "row_number") -> DataFrame:
     """Number the rows 0, 1, ... in the order of `order_by`, in parallel.
 
