@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.llm import classifier, jobs, packing, pii, quality, simhash
-from marketlane.llm.tables import stored
+from marketlane.llm.tables import free_name, stored
 
 
 def follow_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or stand out in their language and source."""
-    return quality.with_quality(docs).where("quality.kept").select(docs.columns)
+    verdict = free_name(docs, "quality")
+    return quality.with_quality(docs, result=verdict).where(f"{verdict}.kept").select(docs.columns)
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a key of their own, so ids may repeat or be null.
     """
     # Written once, because the keys must be the same each time they are read.
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    row = free_name(docs, "_row")
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
     groups = simhash.near_duplicates(keyed.select(key.alias("_key"), "text"), "_key", shingle_words=3, max_distance=2)
-    return keyed.join(groups.where("_key != component_id").select("_key._row"), "_row", "left_anti").select(docs.columns)
+    return keyed.join(groups.where("_key != component_id").select(f"_key.{row}"), row, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
