@@ -21,6 +21,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlane.storage import stored
+
 # The functions this module runs inside tasks travel by value, so executors
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -147,12 +149,10 @@ def stored_members(archives: DataFrame) -> DataFrame:
     with the error of the first such member.
     """
     listed = archives.select("path").distinct().mapInPandas(_directory, DIRECTORY_SCHEMA)
-    read = _one_task_each(listed).mapInPandas(_member_digests, MEMBER_SCHEMA)
-    # A failed archive is one row, so the join is with few rows and keeps the others where they are.
-    checkpointed = read.checkpoint()
-    broken = checkpointed.where("error is not null").groupBy("path").agg(F.min_by("error", "pos").alias("error"))
+    read = stored(_one_task_each(listed).mapInPandas(_member_digests, MEMBER_SCHEMA), "archive-members")
+    broken = read.where("error is not null").groupBy("path").agg(F.min_by("error", "pos").alias("error"))
     failed = broken.selectExpr("path", "0 pos", "string(null) member", "bigint(null) n_bytes", "string(null) md5", "error")
-    return checkpointed.join(broken, "path", "left_anti").unionByName(failed)
+    return read.join(broken, "path", "left_anti").unionByName(failed)
 
 
 def stored_history_rows(members: DataFrame) -> DataFrame:

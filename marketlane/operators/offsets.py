@@ -7,8 +7,19 @@ message is compared with, however many offsets a topic skips.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The functions this module runs inside tasks travel by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = 4_096
 RANGE_COLUMNS = ["partition", "block", "first_offset", "last_offset"]
@@ -50,3 +61,34 @@ def outside_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
         & F.col("m.offset").between(F.col("r.first_offset"), F.col("r.last_offset"))
     )
     return messages.alias("m").join(ranges.alias("r"), held, "left_anti")
+
+
+def first_copies(messages: DataFrame) -> DataFrame:
+    """The first copy of each (partition, offset) of a stream: its `partition`, `offset` and `value`.
+
+    The state is one row for each topic partition and block: the ranges of its
+    offsets seen so far. It stays as small as that however many messages come
+    without a gap, and no first copy is ever too late, since nothing expires.
+    """
+    columns = messages.select("partition", "offset", "value", block_of())
+    return columns.groupBy("partition", "block").applyInPandasWithState(
+        _unseen,
+        "partition int, offset bigint, value binary",
+        "starts array<int>, ends array<int>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def _unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The rows of one block at offsets not seen before; ranges are [start, end) within the block."""
+    seen = np.zeros(BLOCK, dtype=bool)
+    for start, end in zip(*(state.get if state.exists else ([], []))):
+        seen[start:end] = True
+    for frame in frames:
+        at = frame["offset"] % BLOCK
+        fresh = ~seen[at] & ~at.duplicated()
+        seen[at] = True
+        yield frame.loc[fresh, ["partition", "offset", "value"]]
+    edges = np.flatnonzero(np.diff(seen.astype(np.int8), prepend=0, append=0))
+    state.update((edges[::2].tolist(), edges[1::2].tolist()))

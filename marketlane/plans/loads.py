@@ -23,7 +23,7 @@ from marketlane.schemas import MARKET_DOCUMENT_FIELDS, TOPIC_MESSAGE_SCHEMA
 from marketlane.sources.collections import document_append, read_collection
 from marketlane.sources.tables import read_table, table_path
 from marketlane.sources.topics import KAFKA, topic_scan, topic_write
-from marketlane.storage import new_work_dir
+from marketlane.storage import new_work_dir, stored
 
 PARQUET = "parquet"
 MARKET_DOCUMENTS = "market_documents"
@@ -210,11 +210,11 @@ def market_upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the markets topic into the stored collection by (gecko_id,
     last_updated), write the merged collection and a quarantine of rows with a
     NULL key, and return the merged collection."""
-    stored = market_documents(spark, tables_dir)
-    decoded = markets.decoded_markets(spark, tables_dir)
+    documents = market_documents(spark, tables_dir)
+    decoded = stored(markets.decoded_markets(spark, tables_dir), "decoded-markets")
     folder = new_work_dir(spark, "collections/markets_upserted")
-    docs.market_upsert(stored, decoded).write.parquet(f"{folder}/documents")
-    docs.upsert_quarantine(stored, decoded).write.parquet(f"{folder}/quarantine")
+    docs.market_upsert(documents, decoded).write.parquet(f"{folder}/documents")
+    docs.upsert_quarantine(documents, decoded).write.parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/documents")
 
 
@@ -263,18 +263,16 @@ def split_validated(checked: DataFrame, folder: str) -> None:
 def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish accepted catalog records to an offline lists topic, rejects to a
     quarantine, and return the accepted records."""
-    responses = ingest.api_responses(spark, tables_dir)
     folder = new_work_dir(spark, "topics/lists")
-    ingest.publish_catalog(responses, fmt=PARQUET, path=f"{folder}/topic", quarantine_path=f"{folder}/quarantine")
-    return ingest.ingest_catalog(spark, tables_dir)
+    return ingest.publish_catalog(
+        ingest.api_responses(spark, tables_dir), fmt=PARQUET, path=f"{folder}/topic", quarantine_path=f"{folder}/quarantine"
+    )
 
 
 def ingest_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish market records to an offline markets topic and return them."""
     responses = ingest.api_responses(spark, tables_dir)
-    folder = new_work_dir(spark, "topics/markets")
-    ingest.publish_markets(responses, fmt=PARQUET, path=folder)
-    return ingest.ingest_markets(spark, tables_dir)
+    return ingest.publish_markets(responses, fmt=PARQUET, path=new_work_dir(spark, "topics/markets"))
 
 
 __all__ = [

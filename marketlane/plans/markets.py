@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlane.operators import daily, quality, series, sketches, snapshots
 from marketlane.operators.decode import decode_catalog, decode_market_wire, decode_markets, decoded_market_messages
 from marketlane.sources.tables import read_table
-from marketlane.storage import shared_root
+from marketlane.storage import shared_root, stored
 
 MARKET_MESSAGES = "market_messages"
 CATALOG_MESSAGES = "catalog_messages"
@@ -145,7 +145,8 @@ def market_cap_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.price_change_audit(snapshot_rows(spark, tables_dir))
+    columns = ["gecko_id", "last_updated", "current_price", "price_change_24h"]
+    return quality.price_change_audit(stored(snapshot_rows(spark, tables_dir).select(columns), "price-changes"))
 
 
 def ingest_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

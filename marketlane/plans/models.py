@@ -5,22 +5,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlane.operators import correlation, daily, models
+from marketlane.operators import correlation, daily, models, snapshots
 from marketlane.plans.markets import decoded_markets, snapshot_rows
-from marketlane.operators.snapshots import latest_rows
-from marketlane.storage import shared_root
+from marketlane.storage import shared_root, stored
 
 
 def coin_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means clusters of coins by volatility, turnover, size and drawdown."""
     shared_root(spark)
-    # Read for prices and for turnover: decode the topic once for both.
-    columns = ["gecko_id", "last_updated", "current_price", "circulating_movement"]
-    snaps = snapshot_rows(spark, tables_dir).select(columns).checkpoint()
+    # Read for prices, turnover and the latest state: decode the topic once for all.
+    decoded = stored(decoded_markets(spark, tables_dir), "decoded-markets")
+    snaps = snapshots.snapshot_rows(decoded)
     volatility = daily.coin_volatility(daily.daily_returns(daily.daily_ohlc(snaps)))
-    turnover = daily.coin_turnover(snaps)
-    latest = latest_rows(decoded_markets(spark, tables_dir))
-    return models.coin_clusters(models.coin_features(volatility, turnover, latest))
+    return models.coin_clusters(models.coin_features(volatility, daily.coin_turnover(snaps), snapshots.latest_rows(decoded)))
 
 
 def volume_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:

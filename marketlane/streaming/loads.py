@@ -3,8 +3,8 @@
 The decoders are stateless projections, so the same operators run on a
 stream. Progress lives in a checkpoint folder, and file sinks commit each
 micro-batch through their metadata log, so a stop and restart neither loses
-nor repeats a message. Stateful variants keep only what they must: the ids
-of messages already seen, or one row per coin.
+nor repeats a message. Stateful variants keep only what they must: the ranges
+of offsets already seen, or one row per coin.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.operators.decode import decode_catalog, decode_markets
+from marketlane.operators.offsets import first_copies
 from marketlane.operators.snapshots import ORDER_META
 from marketlane.schemas import MARKET_DOCUMENT_FIELDS
 from marketlane.sources.topics import topic_stream
@@ -49,11 +50,10 @@ def catalog_load_stream(messages: DataFrame) -> DataFrame:
 def dedupe_stream(messages: DataFrame) -> DataFrame:
     """First copy of each (partition, offset), decoded, with the id kept.
 
-    The state holds only message ids, hash-partitioned over the shuffle
-    partitions, so it spreads evenly however skewed the coins are.
+    The state holds ranges of offsets, spread by topic partition and block of
+    offsets, however skewed the coins are (see `first_copies`).
     """
-    firsts = messages.dropDuplicates(["partition", "offset"])
-    return decode_markets(firsts, keep=["partition", "offset"])
+    return decode_markets(first_copies(messages), keep=["partition", "offset"])
 
 
 LATEST_STREAM_COLUMNS = [

@@ -11,7 +11,7 @@ from marketlane.sources.tables import read_table
 
 
 # A whole record is parsed; the kinds of its values are looked up only where one looks odd.
-RECORD_PARSE = "from_json(StructField(v,StructType("
+RECORD_PARSE = "from_json(ArrayType(StructType("
 
 
 def plan(df) -> str:
