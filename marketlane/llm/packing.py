@@ -133,8 +133,8 @@ def plan_sequences(counts: dict[int, int], capacity: int, most_steps: int = 10_0
     """Bin completion: fill sequences around the largest document left.
 
     The best-fit solution is the first incumbent. The search then fills the
-    space beside the largest document in every possible way, least waste
-    first, and gives up a branch once its waste rules out a better
+    space beside the largest document in every way that no other dominates,
+    least waste first, and gives up a branch once its waste rules out a better
     solution than the incumbent. A filling is first used for as many equal
     sequences as the counts allow, then for fewer, so a first solution takes
     steps in proportion to the number of lengths, not of documents. The
@@ -165,6 +165,8 @@ def plan_sequences(counts: dict[int, int], capacity: int, most_steps: int = 10_0
                 fewer = (undone, times - 1) if times > 1 else None
             continue
         steps += 1
+        if dominated(filling, left, available, capacity):
+            continue
         unused = capacity - sum(filling)
         times = times or min(left[length] // n for length, n in Counter(filling).items())
         if unused * times > spare:
@@ -188,22 +190,51 @@ def plan_sequences(counts: dict[int, int], capacity: int, most_steps: int = 10_0
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> Plan:
-    """Best-fit decreasing, many equal sequences at a time."""
-    left = {length: n for length, n in counts.items() if n}
-    lengths, plan = sorted(left, reverse=True), []
-    while lengths:
-        filling, space = [], capacity
-        for length in lengths:
-            n = min(left[length], space // length)
-            filling += [length] * n
-            space -= n * length
-        need = Counter(filling)
-        times = min(left[length] // n for length, n in need.items())
-        plan.append((tuple(filling), times))
-        for length, n in need.items():
-            left[length] -= n * times
-        lengths = [length for length in lengths if left[length]]
-    return plan
+    """Best-fit decreasing: each document goes into the fullest sequence that has room, many at a time."""
+    # Sequences alike, by the space they have left; empty ones never run out.
+    alike: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+    spaces = 1 << capacity  # bit i: a sequence has i tokens left
+    for length in sorted(counts, reverse=True):
+        n = counts[length]
+        while n:
+            roomy = spaces >> length
+            space = length + (roomy & -roomy).bit_length() - 1
+            filling, times = alike[space].pop() if space < capacity else ((), n)
+            # The sequence stays the fullest while it has room.
+            copies = min(n, space // length)
+            used = min(times, n // copies)
+            n -= copies * used
+            rest = space - copies * length
+            alike.setdefault(rest, []).append((filling + (length,) * copies, used))
+            spaces |= 1 << rest
+            if space < capacity:
+                if times > used:
+                    alike[space].append((filling, times - used))
+                elif not alike[space]:
+                    spaces ^= 1 << space
+    return [sequences for group in alike.values() for sequences in group]
+
+
+def dominated(filling: tuple[int, ...], left: dict[int, int], available: int, capacity: int) -> bool:
+    """Whether another filling is at least as good whatever comes after it.
+
+    That is so if a document left out could take the place of some of the
+    smaller ones beside the first, of none, or of a shorter one: those are
+    easier to place later on. Sums of documents are bits of one number.
+    """
+    one, more = 0, 0  # sums of single documents, and of several
+    for length in filling[1:]:
+        more |= (more | one) << length
+        one |= 1 << length
+    for length, n in Counter(filling).items():
+        if left[length] == n:
+            available ^= 1 << length
+    # Places that a longer document can take: any sum and up to the unused tokens above it.
+    unused, places, reach = capacity - sum(filling), (1 | one | more) << 1, 1
+    while reach < unused:
+        step = min(reach, unused - reach)
+        places, reach = places | places << step, reach + step
+    return bool((more | (places if unused else 0)) & available)
 
 
 def _fillings(left: Counter, available: int, capacity: int) -> Iterator[tuple[int, ...]]:
