@@ -8,6 +8,7 @@ task or a second action from calling the API again.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import posixpath
 import sys
@@ -35,6 +36,7 @@ DOWNLOAD_SCHEMA = (
     "n_members int"
 )
 CHUNK_BYTES = 32_768
+RANGE_BYTES = 64 << 20
 
 # Transport: (method, url, headers, timeout) -> (status, readable body).
 Transport = Callable[[str, str, dict, float], tuple[int, object]]
@@ -158,28 +160,61 @@ def _unpack(storage: fs.FileSystem, archive: str, folder: str) -> int:
     return len(names)
 
 
+def _resumable(stream) -> bool:
+    """Whether an answer tells the version and the whole size of the file that it is a part of."""
+    headers = getattr(stream, "headers", None) or {}
+    return (headers.get("ETag") or "W/").startswith('"') and (headers.get("Content-Range") or "*")[-1].isdigit()
+
+
 def _download_partition(url_template: str, dest_root: str, method: str, timeout: float, transport: Transport | None):
     send = transport or urllib_transport
 
     def present(storage: fs.FileSystem, path: str) -> bool:
         return storage.get_file_info(path).type != fs.FileType.NotFound
 
+    def resumed(storage: fs.FileSystem, url: str, dest: str, stream) -> int:
+        """Fetch a file range by range behind what earlier tries have left of it; returns its size."""
+        tag, total = stream.headers["ETag"], int(stream.headers["Content-Range"].rpartition("/")[2])
+        # Named after the version of the file, so bytes of two versions never meet.
+        part = f"{dest}.partial-{hashlib.md5(tag.encode()).hexdigest()}"
+        size = storage.get_file_info(part).size or 0
+        while size < total:
+            if size:
+                wanted = {"Range": f"bytes={size}-{size + RANGE_BYTES - 1}", "If-Range": tag}
+                status, stream = send(method, url, wanted, timeout)
+                if status != 206:
+                    raise OSError(f"HTTP {status} for bytes from {size} on")
+            with storage.open_append_stream(part) as out:
+                for chunk in iter(lambda: stream.read(CHUNK_BYTES), b""):
+                    out.write(chunk)
+            before, size = size, storage.get_file_info(part).size
+            if size == before:
+                raise OSError(f"no bytes from {size} on")
+        storage.move(part, dest)
+        return size
+
     def one(storage: fs.FileSystem, dest: str, file_id: str, action: str, unzip: bool):
         if action == "skip" or (action == "download" and present(storage, dest)):
             return None, None, "skipped", None, None
         part = f"{dest}.part-{uuid.uuid4().hex}"
+        url = url_template.format(file_id=file_id)
         status = size = members = None
         try:
-            status, stream = send(method, url_template.format(file_id=file_id), {}, timeout)
+            status, stream = send(method, url, {"Range": f"bytes=0-{RANGE_BYTES - 1}"}, timeout)
+            if status == 416 or status == 206 and not _resumable(stream):
+                status, stream = send(method, url, {}, timeout)
             if status is None or not 200 <= status <= 299:
                 return status, None, "failed", f"HTTP {status}", None
             storage.create_dir(posixpath.dirname(dest), recursive=True)
-            size = 0
-            with storage.open_output_stream(part) as out:
-                for chunk in iter(lambda: stream.read(CHUNK_BYTES), b""):
-                    out.write(chunk)
-                    size += len(chunk)
-            storage.move(part, dest)
+            if status == 206:
+                size = resumed(storage, url, dest, stream)
+            else:
+                size = 0
+                with storage.open_output_stream(part) as out:
+                    for chunk in iter(lambda: stream.read(CHUNK_BYTES), b""):
+                        out.write(chunk)
+                        size += len(chunk)
+                storage.move(part, dest)
         except Exception as exc:
             if present(storage, part):
                 storage.delete_file(part)
@@ -223,7 +258,10 @@ def bulk_download(
     skip, and may have `unzip`. Destinations lie below `dest_root`, an absolute
     path or a URI of any file system that pyarrow knows; one with a `..` segment
     fails. Each file streams into a temporary name beside its destination and
-    is renamed only on success, so a failure leaves no partial file. A task
+    is renamed only on success, so a failure leaves no partial file. A server
+    that sends byte ranges of a known version of the file is asked for one range
+    after the other; then a failure leaves `<destination>.partial-<version>`, and
+    the next run goes on behind it (on file systems that can append). A task
     checks the destination again before writing, since a listing can miss
     empty files. With `unzip`, the members of a downloaded archive are written
     beside it (see `_unpack`) and counted in `n_members`.

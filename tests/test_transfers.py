@@ -145,6 +145,32 @@ def test_downloads_with_another_method(spark, dest_root):
         assert fh.read() == b"POST"
 
 
+def test_cut_off_download_resumes_where_it_stopped(dest_root, monkeypatch):
+    """An invented server that sends ranges, cuts every connection and at times refuses."""
+    monkeypatch.setattr(http, "RANGE_BYTES", 100_000)
+    content, asked = random.Random(1).randbytes(450_000), []
+
+    def cut(method, url, headers, timeout):
+        if len(asked) % 4 == 3:
+            asked.append(None)
+            raise ConnectionError("made-up connection failure")
+        start, end = map(int, headers["Range"].removeprefix("bytes=").split("-"))
+        asked.append(start)
+        answer = FakeResponse(content[start : end + 1][:70_000])
+        answer.headers = {"ETag": '"v1"', "Content-Range": f"bytes {start}-{end}/{len(content)}"}
+        return 206, answer
+
+    plan = pd.DataFrame({"file_id": ["a"], "dest_path": ["/a.bin"], "action": ["download"], "unzip": [False]})
+    run = http._download_partition("https://x.test/{file_id}", dest_root, "GET", 1.0, cut)
+    outcomes = [next(run(iter([plan])))["outcome"][0] for _ in range(4)]
+    assert outcomes == ["failed", "failed", "written", "skipped"]
+    with open(os.path.join(dest_root, "a.bin"), "rb") as fh:
+        assert fh.read() == content
+    # Only the first range is asked for again, to learn the version of the file.
+    starts = [start for start in asked if start]
+    assert starts == sorted(set(starts)) and os.listdir(dest_root) == ["a.bin"]
+
+
 @pytest.mark.parametrize("tasks", [1, 3, 16])
 def test_all_tasks_together_keep_the_interval(monkeypatch, tasks):
     """Tasks with clocks of their own, answers of any delay and faults that are tried again."""
