@@ -63,7 +63,8 @@ def type_market_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def _as_sent(record: str, field: StructField) -> F.Column:
     """A field of the parsed message, NULL if it was sent as another kind of value."""
-    kind = F.schema_of_variant(parse_json(payload_text("value"), VALUES)[field.name])
+    # Looked up in messages with a value only, so the text is known to be one JSON object.
+    kind = F.schema_of_variant(F.from_json(payload_text("value"), VALUES)[field.name])
     return checked_field(F.col(f"{record}.{field.name}"), field.dataType, kind).alias(field.name)
 
 
