@@ -12,6 +12,9 @@ task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +105,7 @@ def latest_market_per_coin(decoded: DataFrame) -> DataFrame:
     return latest_rows(decoded).select(*LATEST_COLUMNS)
 
 
-def smallest_message_ids(messages: DataFrame, n: int) -> DataFrame:
+def smallest_message_ids(messages: DataFrame, n: int) -> list[tuple[int, int]]:
     """The n smallest distinct (partition, offset) pairs of a topic.
 
     A top-k over (partition, offset) keeps a heap of k rows per task and
@@ -116,17 +119,21 @@ def smallest_message_ids(messages: DataFrame, n: int) -> DataFrame:
         top = ids.orderBy("partition", "offset").limit(k).collect()
         distinct = sorted({(r["partition"], r["offset"]) for r in top})
         if len(distinct) >= n or len(top) < k:
-            chosen = distinct[:n]
-            break
+            return distinct[:n]
         k *= 2
-    spark = messages.sparkSession
-    return spark.createDataFrame(chosen, "partition int, offset bigint")
 
 
 def market_preview(messages: DataFrame, decode, n: int = 5) -> DataFrame:
-    """Decoded values of the first n distinct messages in log order."""
-    ids = smallest_message_ids(messages, n)
-    chosen = messages.join(F.broadcast(ids), ["partition", "offset"], "left_semi")
+    """Decoded values of the first n distinct messages in log order.
+
+    The scan gets their ids as literals, so it can skip row groups and files
+    without any of them before it reads payloads.
+    """
+    offsets: dict[int, list[int]] = {}
+    for partition, offset in smallest_message_ids(messages, n):
+        offsets.setdefault(partition, []).append(offset)
+    wanted = [(F.col("partition") == p) & F.col("offset").isin(o) for p, o in offsets.items()]
+    chosen = messages.where(reduce(or_, wanted, F.lit(False)))
     decoded = decode(chosen.dropDuplicates(["partition", "offset"]))
     return decoded.select(
         "partition", "offset", "gecko_id", "current_price", "last_updated", "circulating_movement"

@@ -58,14 +58,14 @@ def commit_rename(spark: SparkSession, src: str, dst: str) -> None:
 def market_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole markets topic into a markets collection and return it."""
     collection = new_work_dir(spark, "collections/markets")
-    document_append(markets.market_etl(spark, tables_dir), collection="markets", fmt=PARQUET, path=collection)
+    document_append(markets.market_etl(spark, tables_dir), collection="markets", fmt=PARQUET, path=collection, load="all")
     return read_collection(spark, collection="markets", fmt=PARQUET, path=collection)
 
 
 def catalog_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole lists topic into a lists collection and return it."""
     collection = new_work_dir(spark, "collections/lists")
-    document_append(markets.catalog_etl(spark, tables_dir), collection="lists", fmt=PARQUET, path=collection)
+    document_append(markets.catalog_etl(spark, tables_dir), collection="lists", fmt=PARQUET, path=collection, load="all")
     return read_collection(spark, collection="lists", fmt=PARQUET, path=collection)
 
 

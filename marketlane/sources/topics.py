@@ -8,8 +8,10 @@ landed logs. Only `value` is ever decoded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlane.schemas import TOPIC_MESSAGE_SCHEMA
+from marketlane.storage import append_once
 
 KAFKA = "kafka"
 
@@ -37,7 +39,7 @@ def topic_scan(
         return spark.read.format(KAFKA).options(**_kafka_options(topic, options)).load()
     if path is None:
         raise ValueError("an offline topic needs a path")
-    return spark.read.format(fmt).options(**(options or {})).load(path)
+    return spark.read.format(fmt).options(**({"recursiveFileLookup": "true"} | (options or {}))).load(path)
 
 
 def topic_stream(
@@ -53,6 +55,8 @@ def topic_stream(
 
     Offline, new files landing in `path` are new messages; `file_name` limits
     the stream to files of that name when the folder holds other tables.
+    Messages that were published as named loads lie in folders of their own,
+    which the option `recursiveFileLookup` includes.
     """
     if fmt == KAFKA:
         return spark.readStream.format(KAFKA).options(**_kafka_options(topic, options)).load()
@@ -71,9 +75,17 @@ def topic_write(
     fmt: str = KAFKA,
     path: str | None = None,
     options: dict | None = None,
+    load: str | None = None,
 ) -> None:
-    """Publish one keyless message per row of `messages` (column `value`)."""
+    """Publish one keyless message per row of `messages` (column `value`).
+
+    Offline, the messages of one `load` name are published once, however often
+    that is run. Kafka's Spark sink has no such promise: a task that is run
+    again publishes its messages again.
+    """
     if fmt == KAFKA:
+        if load is not None:
+            raise ValueError("Kafka cannot tell whether a load was published before")
         (
             messages.select("value")
             .write.format(KAFKA)
@@ -84,7 +96,8 @@ def topic_write(
         return
     if path is None:
         raise ValueError("an offline topic needs a path")
-    from pyspark.sql import functions as F
-
     out = messages.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"))
+    if load is not None:
+        append_once(out, path, load, fmt, options)
+        return
     out.write.format(fmt).mode("append").options(**(options or {})).save(path)

@@ -10,7 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,3 +53,32 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_once(df: DataFrame, path: str, load: str, fmt: str = "parquet", options: dict | None = None) -> bool:
+    """Add `df` to the folder `path` as the load of that name, unless it is there already.
+
+    The rows are written aside, where readers do not look, and appear with one
+    rename. So lost tasks, failed runs and reruns under the same name leave
+    every row once. Of two runs at the same time, the first to finish counts.
+    Returns whether this call has added the rows.
+    """
+    jvm = df.sparkSession._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path, f"load-{quote(load, safe='')}")
+    files = target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return False
+    aside = hadoop.Path(f"{path}/_loading/{uuid.uuid4().hex}")
+    df.write.format(fmt).options(**(options or {})).save(aside.toString())
+    context = hadoop.FileContext.getFileContext(files.getUri(), df.sparkSession._jsc.hadoopConfiguration())
+    # This rename refuses a target that exists; the older one would move the rows into it.
+    no_options = df.sparkSession.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(files.makeQualified(aside), files.makeQualified(target), no_options)
+    except Py4JJavaError:
+        if not files.exists(target):
+            raise
+        files.delete(aside, True)
+        return False
+    return True
