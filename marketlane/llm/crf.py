@@ -16,7 +16,7 @@ _EDGES = b".,;:!?\"'()[]{}<>#*$%&|"
 _PATTERNS = [
     rb"[^9@]*",  # no digit, no address sign
     rb"[^@]+@[^@]+\.[aA]+",
-    rb"[aA9._-]+[(\[][aA]{2}[)\]][aA9-]+\.[aA]+",
+    rb"[aA9._-]+[(\[][aA]{2}[)\]][aA9-]+(\.[aA9-]+)*\.[aA]+",
     rb"9{1,3}(\.9{1,3}){3}",
     rb"9+",
     rb"9{4}",
@@ -25,6 +25,7 @@ _PATTERNS = [
     rb"9{2,4}([-./]9{2,4}){2}",
     rb"9{4}-99-99|99?[./]99?[./]9{2,4}|99?:99(:99)?",
     rb"9{2,5}-9{3,8}",
+    rb".*9/9.*",
     rb".*[aA]9.*|.*9[aA].*",
 ]
 _SHAPES = [re.compile(p, re.DOTALL) for p in _PATTERNS]

@@ -51,6 +51,7 @@ Build 10.4.2 fixes bug 12345 and bug 778899.
 Key 9f3ab27c55d0e1 and token = "04dbebab91ab85687d33eeaaf9ac699e" expired.
 The score was 3-2 after 90 minutes, 45 each.
 Take 2 or 3 of them, 15% off until 31/12/2025.
+File 2021/07/0132 and case 044/2019/118 are lost.
 Chapter 4, verse 12-15, lines 100-250.
 ISBN 978-3-16-148410-0 is out of print.
 Nothing in this sentence is personal at all.
