@@ -145,7 +145,8 @@ def _pairs(queries: DataFrame, candidates: DataFrame, of_query: Callable, of_can
     lanes = -(-n_right // LANE_BLOCKS)
     numbers = F.sequence(F.lit(0).cast("long"), F.lit(n_right - 1).cast("long"))
     everywhere = left.withColumn("candidate_block", F.explode(numbers))
-    return everywhere.join(right, "candidate_block").repartition(
+    # The planner takes `everywhere` for as small as the stored queries and would broadcast all their copies.
+    return everywhere.join(right.hint("merge"), "candidate_block").repartition(
         n_left * lanes, "query_block", F.col("candidate_block") % lanes
     )
 
