@@ -15,13 +15,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 16 << 20
-CHUNKS_AT_ONCE = 2000
+CHUNKS_AT_ONCE = 100  # the library takes longer for each word of a long string
 
 # First bytes before which a space never starts a new chunk: ASCII white
 # space, the lead bytes of all other white space, and "<" of special tokens.
 _JOINED = np.zeros(256, bool)
 _JOINED[list(b" \t\n\x0b\x0c\r<\xc2\xe1\xe2\xe3")] = True
 
+# Byte-level BPE always splits between a letter or digit and a punctuation mark.
+# The marks here stand behind no letter or digit of a special token.
+_ALNUM, _MARKS = np.zeros((2, 256), bool)
+_ALNUM[list(b"0123456789" + bytes(range(65, 91)) + bytes(range(97, 123)))] = True
+_MARKS[list(b".,;:!?")] = True
+
 _LEADS = re.compile(r" [^\s\x85<]").match
 
 
@@ -48,15 +54,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
 
 
 def chunks(data: np.ndarray, starts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before single spaces, where byte-level BPE always splits too.
+    """Cut texts before single spaces and before punctuation, where byte-level BPE always splits too.
 
-    A chunk is a word with the space before it. Returns the chunks, each
+    A chunk is a word with the space before it, or the marks behind a word. Returns the chunks, each
     distinct one stored once, and the index of each text's first chunk.
     """
     cut = np.zeros(len(data) + 1, bool)
     cut[starts] = True
     spaces = np.flatnonzero(data[:-1] == 32)
     cut[spaces[~_JOINED[data[spaces + 1]] & ~cut[spaces + 1]]] = True
+    cut[1:-1] |= _ALNUM[data[:-1]] & _MARKS[data[1:]]
     bounds = np.flatnonzero(cut)
     return distinct(data, bounds), np.searchsorted(bounds, starts)
 
