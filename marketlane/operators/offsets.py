@@ -38,6 +38,21 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
     return ranges.agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")).select(RANGE_COLUMNS)
 
 
+def distinct_messages(messages: DataFrame, at_once: int | None = None) -> DataFrame:
+    """One copy of each message.
+
+    Copies meet in one task, which sorts its messages with their values. It
+    gets about `at_once` of them, however many there are. That takes a count
+    beforehand; without `at_once` the session's shuffle partitions hold.
+    """
+    keys = ["partition", "offset"]
+    tasks = -(-messages.count() // at_once) if at_once else 0
+    more = tasks > int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt out first: otherwise each task that reads would sort all that it has read, too.
+    dealt = messages.repartition(tasks, *keys) if more else messages.repartition(*keys)
+    return dealt.dropDuplicates(keys)
+
+
 def longest_ranges(ranges: DataFrame) -> DataFrame:
     """Per topic partition, the longest run of offsets that the ranges cover without a gap.
 

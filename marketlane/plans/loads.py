@@ -17,7 +17,7 @@ from marketlane.functions import utc_date
 from marketlane.operators import documents as docs
 from marketlane.operators import quality
 from marketlane.operators.decode import decode_markets
-from marketlane.operators.offsets import longest_ranges, offset_ranges, outside_ranges
+from marketlane.operators.offsets import distinct_messages, longest_ranges, offset_ranges, outside_ranges
 from marketlane.plans import ingest, markets
 from marketlane.schemas import MARKET_DOCUMENT_FIELDS, TOPIC_MESSAGE_SCHEMA
 from marketlane.sources.collections import document_append, read_collection
@@ -69,10 +69,11 @@ def catalog_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_collection(spark, collection="lists", fmt=PARQUET, path=collection)
 
 
+MESSAGES_A_TASK = 250_000
 INCREMENTAL_COLUMNS = ["partition", "offset", *MARKET_DOCUMENT_FIELDS]
 
 
-def incremental_load(spark: SparkSession, messages: DataFrame, collection: str) -> int:
+def incremental_load(spark: SparkSession, messages: DataFrame, collection: str, count_first: bool = True) -> int:
     """Append to `collection` only the messages it does not hold yet, in whatever order they come.
 
     A message is its (partition, offset); copies count once. What is loaded is
@@ -81,16 +82,20 @@ def incremental_load(spark: SparkSession, messages: DataFrame, collection: str)
     writes its rows, and its ranges beside them, to a staging folder and
     publishes both with one rename, so a failed run publishes nothing and its
     retry adds no duplicates. Returns the number of new messages.
+
+    `count_first` counts the new messages to deal them to enough tasks. Files
+    are counted by their offsets alone, but a live topic would be read twice.
     """
     runs = f"{collection}/runs"
     if path_exists(spark, runs):
         messages = unloaded(messages, spark.read.parquet(f"{runs}/*/_offsets"))
-    rows = decode_markets(messages.dropDuplicates(["partition", "offset"]), keep=["partition", "offset"])
+    messages = distinct_messages(messages, MESSAGES_A_TASK if count_first else None)
+    rows = decode_markets(messages, keep=["partition", "offset"])
     run_id = uuid.uuid4().hex
     staging = f"{collection}/_staging/{run_id}"
     rows.write.parquet(staging)
     # Readers of the collection skip names that begin with an underscore.
-    offset_ranges(spark.read.parquet(staging)).coalesce(1).write.parquet(f"{staging}/_offsets")
+    offset_ranges(spark.read.parquet(staging)).write.parquet(f"{staging}/_offsets")
     n = F.sum(F.col("last_offset") - F.col("first_offset") + 1)
     added = spark.read.parquet(f"{staging}/_offsets").agg(F.coalesce(n, F.lit(0))).first()[0]
     if added:
@@ -119,7 +124,8 @@ def load_topic(
     """
     if fmt == KAFKA:
         options = {"startingOffsets": kafka_starting_offsets(topic, loaded_offsets(spark, collection))} | (options or {})
-    return incremental_load(spark, topic_scan(spark, topic, fmt=fmt, path=path, options=options), collection)
+    messages = topic_scan(spark, topic, fmt=fmt, path=path, options=options)
+    return incremental_load(spark, messages, collection, count_first=fmt != KAFKA)
 
 
 def loaded_offsets(spark: SparkSession, collection: str) -> dict[int, int]:
